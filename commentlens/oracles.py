@@ -1,0 +1,3 @@
+"""Reference SQL of queries whose result SQL can state, for checking the Spark jobs."""
+
+ORACLE_SQL: dict[str, str] = {}

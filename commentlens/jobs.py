@@ -56,11 +56,11 @@ def _spark(spark: SparkSession) -> SparkSession:
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
-    return TB.read_declared(spark, TB.table_path(folder, BRONZE_TABLE), BRONZE)
+    return TB.spread(TB.read_declared(spark, TB.table_path(folder, BRONZE_TABLE), BRONZE))
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_log(spark, TB.table_path(folder, LOG_TABLE))
+    return TB.spread(read_log(spark, TB.table_path(folder, LOG_TABLE)))
 
 
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,7 +378,7 @@ def sort_daily(spark: SparkSession, folder: str) -> DataFrame:
 def _stored_daily_copy(spark: SparkSession, folder: str) -> str:
     path = new_work_dir(spark, "daily")
     stored = D.as_stored(TB.read_table(spark, folder, DAILY_TABLE))
-    stored.write.partitionBy("comment_date").parquet(path)
+    DP.write_by_date(stored, path)
     return path
 
 
@@ -529,7 +529,7 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
     _spark(spark)
     warehouse = new_work_dir(spark, "warehouse")
     stored = D.as_stored(TB.read_table(spark, folder, DAILY_TABLE))
-    stored.write.partitionBy("comment_date").parquet(TB.warehouse_path(warehouse, "daily_video_stats"))
+    DP.write_by_date(stored, TB.warehouse_path(warehouse, "daily_video_stats"))
     result = R.full_run(spark, warehouse, log=_log(spark, folder), scores=_scores(spark, folder))
     if result.status != "completed":
         raise RuntimeError(f"step {result.failed_step} failed: {result.error}")

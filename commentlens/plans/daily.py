@@ -1,9 +1,11 @@
 """Daily statistics into the stored daily table: upsert and append.
 
-The stored table is written partitioned by ``comment_date``.  An upsert only
-rewrites the dates it touches: the merged rows of those dates are staged in a
-fresh folder first (a table cannot be overwritten while it is being read), then
-moved in with dynamic partition overwrite.  Rerunning with the same inputs and
+The stored table is written partitioned by publication month (``comment_month``,
+a storage column that readers drop).  An upsert only rewrites the months it
+touches: the merged rows of those months are staged in a fresh folder first (a
+table cannot be overwritten while it is being read), then moved in with dynamic
+partition overwrite.  Months rather than days keep the folder count small when
+comments reach back years.  Rerunning with the same inputs and
 run time gives the same table.  Only one writer may run at a time.
 """
 
@@ -25,9 +27,24 @@ class DailyKeyClash(RuntimeError):
     """An append found keys that the stored table already holds."""
 
 
+PARTITION = "comment_month"
+
+
+def month_of(date_col) -> "F.Column":
+    return F.date_format(date_col, "yyyy-MM")
+
+
+def write_by_date(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write daily rows partitioned by month, one task per month so each month is one file."""
+    clustered = df.withColumn(PARTITION, month_of("comment_date")).repartition(PARTITION)
+    writer = clustered.write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PARTITION).parquet(path)
+
+
 def _write_dates(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("comment_date").parquet(path))
+    write_by_date(df, path, mode="overwrite")
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
@@ -50,9 +67,10 @@ def upsert_daily(spark: SparkSession, silver: DataFrame, path: str,
     stored = read_daily(spark, path)
     before = stored.count()
     merged = merge_daily(stored, new, stamp)
-    touched = new.where(has_key(new)).select("comment_date").distinct()
+    touched = new.where(has_key(new)).select(month_of("comment_date").alias(PARTITION)).distinct()
     staged_path = new_work_dir(spark, "daily-stage")
-    merged.join(touched, "comment_date", "left_semi").select(*STORED_COLUMNS).write.parquet(staged_path)
+    (merged.withColumn(PARTITION, month_of("comment_date")).join(touched, PARTITION, "left_semi")
+     .select(*STORED_COLUMNS).write.parquet(staged_path))
     _write_dates(spark.read.parquet(staged_path).select(*STORED_COLUMNS), path)
     after = read_daily(spark, path).count()
     metrics = aside.get
@@ -73,5 +91,5 @@ def append_daily(spark: SparkSession, new: DataFrame, path: str, as_of: _dt.date
     clash = fresh.join(stored.select(*KEYS), KEYS, "left_semi")
     if not clash.isEmpty():
         raise DailyKeyClash("daily rows already stored for some (video_id, comment_date); nothing written")
-    (fresh.write.mode("append").partitionBy("comment_date").parquet(path))
+    write_by_date(fresh, path, mode="append")
     return StageReport("daily_append", written=True, counts={"null_key_groups": nulls})

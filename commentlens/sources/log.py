@@ -42,7 +42,7 @@ def message_text(value) -> Column:
 
 
 def _looks_like_object(text: Column) -> Column:
-    trimmed = F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 

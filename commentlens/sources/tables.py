@@ -9,6 +9,20 @@ from pyspark.sql.types import StructType
 from commentlens.schemas import BRONZE, WAREHOUSE_TABLES
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer splits than the cluster has cores.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    small file written as one row group would otherwise leave all costly text
+    work (JSON decoding, cleaning) to a single task.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"

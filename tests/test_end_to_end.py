@@ -106,7 +106,7 @@ def test_upsert(spark, silver, tmp_path):
         [("vA", dt.date(2026, 1, 3), 9, Dec(1), Dec(1), 0, old), ("vZ", dt.date(2026, 1, 3), 1, Dec(1), Dec(1), 1, old)],
         "video_id string, comment_date date, total_comments long, avg_likes decimal(18,2), "
         "avg_length decimal(18,2), url_count long, created_at timestamp")
-    stored.write.partitionBy("comment_date").parquet(path)
+    DP.write_by_date(stored, path)
     report = DP.upsert_daily(spark, silver, path, AS_OF)
     table = {(r.video_id, str(r.comment_date)): r for r in DP.read_daily(spark, path).collect()}
     assert len(table) == 4 and report.counts["daily_output"] == 4

@@ -100,3 +100,29 @@ def has_url(c) -> Column:
 def text_length(c) -> Column:
     """Length in Unicode code points."""
     return F.length(_as_col(c)).cast("int")
+
+
+# Reference SQL (DuckDB, RE2 patterns) over the bronze table, for checking the
+# column expressions above.  Entity decoding has no SQL counterpart.
+_SQL_WHITE = r"\t-\r\x{1c}-\x{1f}\x{85}\p{Z}"
+HAS_URL_SQL = r"""
+SELECT comment_id, text, coalesce(regexp_matches(text, 'https?://[!$-_a-z]'), false) AS has_url
+FROM bronze_comments
+"""
+STRIP_TAGS_SQL = r"""
+SELECT comment_id, text, regexp_replace(text, '<[^>]+>', ' ', 'g') AS stripped FROM bronze_comments
+"""
+STRIP_URLS_SQL = r"""
+SELECT comment_id, text, regexp_replace(text, '(?i)(?:http|www[^\n])[^""" + _SQL_WHITE + r"""]+', '', 'g') AS stripped
+FROM bronze_comments
+"""
+STRIP_MENTIONS_SQL = r"""
+SELECT comment_id, text, regexp_replace(text, '[@#][\p{L}\p{N}_]+', '', 'g') AS stripped FROM bronze_comments
+"""
+SQUASH_WHITESPACE_SQL = r"""
+SELECT comment_id, text, trim(regexp_replace(text, '[""" + _SQL_WHITE + r"""]+', ' ', 'g'), ' ') AS squashed
+FROM bronze_comments
+"""
+FILL_DEFAULTS_SQL = """
+SELECT comment_id, coalesce(text, '') AS text_filled, like_count FROM bronze_comments
+"""

@@ -69,3 +69,33 @@ def format_iso_utc(ts) -> Column:
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
     return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("Z"))
+
+
+# Reference SQL (DuckDB) of the timestamp rules: text gated by the accepted
+# form, then cast as an instant, 'Z' assumed when no zone is given.
+def sql_parse_timestamp(expr: str) -> str:
+    """DuckDB expression parsing ``expr`` by the rules of ``parse_timestamp``, as a UTC TIMESTAMP."""
+    white = r"\t-\r\x{1c}-\x{1f}\x{85}\p{Z}"
+    s = f"regexp_replace({expr}, '^[{white}]+|[{white}]+$', '', 'g')"
+    iso = f"(substr({s}, 1, 10) || 'T' || substr({s}, 12))"
+    zoned = f"(CASE WHEN regexp_matches({s}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {iso} ELSE {iso} || 'Z' END)"
+    pattern = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?"
+    return (f"(CASE WHEN regexp_full_match({s}, '{pattern}') "
+            f"THEN timezone('UTC', try_cast({zoned} AS TIMESTAMPTZ)) END)")
+
+
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT comment_id, published_at, fetched_at,
+       {sql_parse_timestamp('published_at')} AS published_ts,
+       {sql_parse_timestamp('fetched_at')} AS fetched_ts
+FROM bronze_comments
+"""
+
+FORMAT_FETCHED_AT_SQL = """
+SELECT video_id, page, timezone('UTC', fetched_at) AS fetched_at,
+       strftime(timezone('UTC', fetched_at), '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(fetched_at) % 1000000 <> 0
+               THEN '.' || lpad(CAST(epoch_us(fetched_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+       || 'Z' AS fetched_text
+FROM thread_pages
+"""

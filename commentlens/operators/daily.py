@@ -97,3 +97,18 @@ def merge_daily(stored: DataFrame, new: DataFrame, created_at: Column) -> DataFr
 def latest_daily(daily: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` rows with the latest dates, ties by video id."""
     return daily.orderBy(F.col("comment_date").desc(), F.col("video_id").asc()).limit(n)
+
+
+# Reference SQL (DuckDB): mean likes per video from integer sums, halves away from zero.
+def _rounded_mean_sql() -> str:
+    from commentlens.plans.silver import SCORED_COMMENTS_SQL
+
+    return f"""
+SELECT video_id, n,
+       CASE WHEN n > 0 THEN CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) / 100.0 AS DECIMAL(18,2)) END AS mean_likes
+FROM (SELECT video_id, count(like_count) AS n, sum(like_count) AS s FROM ({SCORED_COMMENTS_SQL}) silver
+      GROUP BY video_id) g
+"""
+
+
+ROUNDED_MEAN_SQL = _rounded_mean_sql()

@@ -44,3 +44,25 @@ def dedup_comments(bronze: DataFrame) -> DataFrame:
     others = [c for c in bronze.columns if c != "comment_id"]
     best = bronze.groupBy("comment_id").agg(F.min(preference_key(bronze)).alias("best"))
     return best.select("comment_id", *[F.col(f"best.keep_{c}").alias(c) for c in others])
+
+
+# Reference SQL (DuckDB): the kept fetch per comment id, by a window in
+# preference order.
+def _kept_comments_sql() -> str:
+    from commentlens.functions.times import sql_parse_timestamp
+
+    return f"""
+SELECT comment_id, video_id, author, text, published_at, like_count, fetched_at,
+       timezone('UTC', processed_at) AS processed_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY comment_id
+    ORDER BY {sql_parse_timestamp('fetched_at')} DESC NULLS LAST, like_count DESC NULLS LAST,
+             video_id ASC NULLS LAST, author ASC NULLS LAST, text ASC NULLS LAST,
+             published_at ASC NULLS LAST, processed_at ASC NULLS LAST, fetched_at ASC NULLS LAST) AS pick
+  FROM bronze_comments) ranked
+WHERE pick = 1
+"""
+
+
+DEDUP_COMMENTS_SQL = _kept_comments_sql()

@@ -122,3 +122,49 @@ def high_confidence(frame: DataFrame, threshold: float = HIGH_CONFIDENCE) -> Dat
 def confident_sample(frame: DataFrame, n: int = 10, threshold: float = HIGH_CONFIDENCE) -> DataFrame:
     """The ``n`` most confident rows above the threshold, ties by comment id."""
     return high_confidence(frame, threshold).orderBy(F.col("confidence").desc(), F.col("comment_id").asc()).limit(n)
+
+
+# Reference SQL (DuckDB): the reporting frame has one row per kept comment, so
+# reports that need no cleaned text can be stated over the kept, scored rows.
+def _report_sql() -> dict[str, str]:
+    from commentlens.plans.silver import SCORED_COMMENTS_SQL
+
+    frame = f"""(SELECT comment_id, video_id, sentiment_label, emotion_label, emotion_score AS confidence,
+        like_count, hour(published_at) AS hour FROM ({SCORED_COMMENTS_SQL}) silver) frame"""
+    tenths = "CAST(((2000 * {part} + n) // (2 * n)) / 10.0 AS DECIMAL(5,1))"
+    share = f"""SELECT positive_count, negative_count,
+       CASE WHEN n > 0 THEN {tenths.format(part='positive_count')} END AS positive_pct,
+       CASE WHEN n > 0 THEN {tenths.format(part='negative_count')} END AS negative_pct
+FROM (SELECT count(*) AS n, count(*) FILTER (WHERE sentiment_label = 'positive') AS positive_count,
+             count(*) FILTER (WHERE sentiment_label = 'negative') AS negative_count FROM {frame}) c"""
+    return {
+        "total_comments": f"SELECT count(*) AS total_comments FROM {frame}",
+        "sentiment_share": share,
+        "dominant_emotion": f"""SELECT coalesce((SELECT emotion_label FROM {frame} WHERE emotion_label IS NOT NULL
+        GROUP BY emotion_label ORDER BY count(*) DESC, emotion_label LIMIT 1), 'N/A') AS dominant_emotion""",
+        "emotion_distribution": f"""SELECT emotion_label AS emotion, count(*) AS count,
+       row_number() OVER (ORDER BY count(*) DESC, emotion_label) AS position
+FROM {frame} WHERE emotion_label IS NOT NULL GROUP BY emotion_label""",
+        "sentiment_by_hour": f"""SELECT hour, sentiment_label, count(*) AS count FROM {frame}
+WHERE hour IS NOT NULL AND sentiment_label IS NOT NULL GROUP BY hour, sentiment_label""",
+        "emotion_by_video": f"""SELECT video_id, emotion_label, count(*) AS count FROM {frame}
+WHERE video_id IS NOT NULL AND emotion_label IS NOT NULL GROUP BY video_id, emotion_label""",
+        "confidence_histogram": f"""SELECT sentiment_label, bin, bin / 20.0 AS bin_start, count(*) AS count
+FROM (SELECT sentiment_label, CAST(least(floor(CAST(confidence AS DOUBLE) * 20), 19) AS INTEGER) AS bin
+      FROM {frame} WHERE confidence IS NOT NULL AND sentiment_label IS NOT NULL) b
+GROUP BY sentiment_label, bin""",
+        "confidence_stats": f"""SELECT sentiment_label, avg(CAST(confidence AS DOUBLE)) AS mean_confidence,
+       min(confidence) AS min_confidence, max(confidence) AS max_confidence
+FROM {frame} WHERE sentiment_label IS NOT NULL GROUP BY sentiment_label""",
+    }
+
+
+REPORT_SQL = _report_sql()
+TOTAL_COMMENTS_SQL = REPORT_SQL["total_comments"]
+SENTIMENT_SHARE_SQL = REPORT_SQL["sentiment_share"]
+DOMINANT_EMOTION_SQL = REPORT_SQL["dominant_emotion"]
+EMOTION_DISTRIBUTION_SQL = REPORT_SQL["emotion_distribution"]
+SENTIMENT_BY_HOUR_SQL = REPORT_SQL["sentiment_by_hour"]
+EMOTION_BY_VIDEO_SQL = REPORT_SQL["emotion_by_video"]
+CONFIDENCE_HISTOGRAM_SQL = REPORT_SQL["confidence_histogram"]
+CONFIDENCE_STATS_SQL = REPORT_SQL["confidence_stats"]

@@ -220,3 +220,39 @@ def dim_video_titles(videos: DataFrame, hits: DataFrame, searches: DataFrame) ->
         F.coalesce("hit_channel", F.lit(UNKNOWN)).alias("channel"),
         "category",
     )
+
+
+# Reference SQL (DuckDB) over silver's kept and scored columns.
+def _star_sql() -> dict[str, str]:
+    from commentlens.plans.silver import SCORED_COMMENTS_SQL
+
+    silver = f"({SCORED_COMMENTS_SQL}) silver"
+    parts = """hour(published_at) AS hour, dayofweek(published_at) + 1 AS day_of_week,
+       coalesce(dayofweek(published_at) IN (0, 6), false) AS is_weekend, month(published_at) AS month,
+       year(published_at) AS year, week(published_at) AS week_of_year"""
+    return {
+        "calendar_parts": f"SELECT comment_id, published_at, {parts} FROM {silver}",
+        "is_weekend": f"""SELECT comment_id, published_at,
+       coalesce(dayofweek(published_at) IN (0, 6), false) AS is_weekend FROM {silver}""",
+        "comment_date": f"SELECT comment_id, published_at, CAST(published_at AS DATE) AS comment_date FROM {silver}",
+        "lookup_time_key": f"SELECT comment_id, epoch_us(published_at) AS time_sk FROM {silver}",
+        "dim_time": f"""SELECT epoch_us(published_at) AS time_sk, published_at AS time_value, {parts}
+FROM (SELECT DISTINCT published_at FROM {silver} WHERE published_at IS NOT NULL) t""",
+        "dim_video": f"""SELECT row_number() OVER (ORDER BY video_id ASC NULLS LAST) - 1 AS video_sk, video_id,
+       'Unknown' AS title, 'Unknown' AS channel, 'General' AS category
+FROM (SELECT DISTINCT video_id FROM {silver}) v""",
+        "dim_author": f"""SELECT row_number() OVER (ORDER BY author IS NULL, count(*) DESC, author) - 1 AS author_sk,
+       author AS author_name, count(*) AS total_comments, avg(like_count) AS avg_likes,
+       max(like_count) AS max_likes
+FROM {silver} GROUP BY author""",
+    }
+
+
+STAR_SQL = _star_sql()
+DIM_VIDEO_SQL = STAR_SQL["dim_video"]
+DIM_AUTHOR_SQL = STAR_SQL["dim_author"]
+DIM_TIME_SQL = STAR_SQL["dim_time"]
+CALENDAR_PARTS_SQL = STAR_SQL["calendar_parts"]
+IS_WEEKEND_SQL = STAR_SQL["is_weekend"]
+COMMENT_DATE_SQL = STAR_SQL["comment_date"]
+LOOKUP_TIME_KEY_SQL = STAR_SQL["lookup_time_key"]

@@ -139,3 +139,36 @@ def silver_from_state(state: DataFrame) -> DataFrame:
 
 __all__ = ["build_silver", "silver_build", "silver_columns", "enrich", "with_sentiment", "merge_silver",
            "silver_state_rows", "silver_from_state"]
+
+
+# Reference SQL (DuckDB) of silver's kept, parsed and scored columns; text
+# cleaning has no SQL counterpart, so the cleaned columns are left out.
+def _scored_comments_sql() -> str:
+    from commentlens.functions.times import sql_parse_timestamp
+    from commentlens.operators.dedup import DEDUP_COMMENTS_SQL
+
+    return f"""
+SELECT k.comment_id, k.video_id, k.author, k.like_count,
+       {sql_parse_timestamp('k.published_at')} AS published_at,
+       s.emotion_label, s.emotion_score,
+       CASE WHEN s.emotion_label IN ('joy', 'surprise') THEN 'positive'
+            WHEN s.emotion_label IN ('anger', 'disgust', 'fear', 'sadness') THEN 'negative'
+            ELSE 'neutral' END AS sentiment_label
+FROM ({DEDUP_COMMENTS_SQL}) k LEFT JOIN emotion_scores s ON s.comment_id = k.comment_id
+"""
+
+
+SCORED_COMMENTS_SQL = _scored_comments_sql()
+
+ATTACH_SCORES_SQL = f"""
+SELECT comment_id, emotion_label, emotion_score FROM ({SCORED_COMMENTS_SQL}) silver
+"""
+SENTIMENT_LABEL_SQL = f"""
+SELECT comment_id, emotion_label, sentiment_label FROM ({SCORED_COMMENTS_SQL}) silver
+"""
+SENTIMENT_SCORE_SQL = f"""
+SELECT comment_id, sentiment_label, emotion_score,
+       CASE sentiment_label WHEN 'positive' THEN CAST(emotion_score AS DOUBLE)
+                            WHEN 'negative' THEN -CAST(emotion_score AS DOUBLE) ELSE 0.0 END AS sentiment_score
+FROM ({SCORED_COMMENTS_SQL}) silver
+"""

@@ -33,7 +33,7 @@ from commentlens.plans import gold as G
 from commentlens.plans import run as R
 from commentlens.plans import silver as S
 from commentlens.schemas import BRONZE, BRONZE_FIELDS, MESSAGE_FIELDS, SILVER
-from commentlens.session import new_work_dir, prepare, run_time
+from commentlens.session import new_work_dir, prepare, remove_own_folder, run_time
 from commentlens.sources import pages as P
 from commentlens.sources import tables as TB
 from commentlens.sources.log import decode_messages as decode_of
@@ -308,6 +308,8 @@ def silver_incremental(spark: SparkSession, folder: str) -> DataFrame:
         merged = S.merge_silver(state, batch)
         merged.write.parquet(f"{work}/v{i}")
         state = spark.read.parquet(f"{work}/v{i}")
+        if i > 0:
+            remove_own_folder(spark, f"{work}/v{i - 1}")
     return S.silver_from_state(state)
 
 

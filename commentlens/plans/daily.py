@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from commentlens.operators.daily import KEYS, STORED_COLUMNS, as_stored, daily_video_stats, has_key, merge_daily
 from commentlens.plans.report import StageReport
 from commentlens.schemas import DAILY
-from commentlens.session import new_work_dir, run_time
+from commentlens.session import new_work_dir, remove_own_folder, run_time
 from commentlens.sources.tables import read_declared, table_exists
 
 
@@ -72,6 +72,7 @@ def upsert_daily(spark: SparkSession, silver: DataFrame, path: str,
     (merged.withColumn(PARTITION, month_of("comment_date")).join(touched, PARTITION, "left_semi")
      .select(*STORED_COLUMNS).write.parquet(staged_path))
     _write_dates(spark.read.parquet(staged_path).select(*STORED_COLUMNS), path)
+    remove_own_folder(spark, staged_path)
     after = read_daily(spark, path).count()
     metrics = aside.get
     return StageReport("daily", written=True, counts={

@@ -92,6 +92,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created itself in the same run.
+
+    Only for folders named by ``new_work_dir`` inside the current call; never
+    for a path that came from an argument, a setting or the data.
+    """
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def run_time(as_of: _dt.datetime | str | None = None) -> Column:
     """The run's processing time as one literal.
 

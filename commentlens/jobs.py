@@ -278,7 +278,7 @@ def score_emotions(spark: SparkSession, folder: str) -> DataFrame:
     """Emotion of every deduplicated comment by the stand-in word-count classifier."""
     _spark(spark)
     comments = S.enrich(dedup_of(_bronze(spark, folder)).drop("processed_at"), run_time())
-    return score_emotions_of(comments, lexicon_model)
+    return score_emotions_of(comments, lexicon_model, max_tokens=None)
 
 
 def score_with_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,10 +133,10 @@ def lexicon_model() -> LexiconModel:
 def lexicon_score(text: Column) -> Column:
     """The stand-in classifier as a JVM expression, for checking the Python path."""
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("([a-z]+)"), 1)
-    counts = {
-        label: F.size(F.filter(words, lambda w, vocab=vocab: w.isin(*vocab)))
-        for label, vocab in LexiconModel.LEXICON.items()
-    }
+    def in_vocab(vocab):
+        return lambda w: w.isin(*vocab)
+
+    counts = {label: F.size(F.filter(words, in_vocab(vocab))) for label, vocab in LexiconModel.LEXICON.items()}
     total = sum(counts.values(), F.lit(0))
     top = F.greatest(*counts.values())
     label = F.coalesce(*[F.when(counts[lbl] == top, F.lit(lbl)) for lbl in sorted(counts)])

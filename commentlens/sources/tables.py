@@ -70,8 +70,16 @@ def warehouse_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system without reading it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table folder can be read."""
+    """Whether a Parquet table folder exists and its schema can be read."""
+    if not path_exists(spark, path):
+        return False
     try:
         columns = spark.read.parquet(path).columns
     except Exception:
@@ -87,7 +95,7 @@ def ensure_tables(spark: SparkSession, warehouse: str) -> list[str]:
     created = []
     for name, schema in WAREHOUSE_TABLES.items():
         path = warehouse_path(warehouse, name)
-        if not table_exists(spark, path):
+        if not path_exists(spark, path):
             empty_frame(spark, schema).write.mode("ignore").parquet(path)
             created.append(name)
     return created

@@ -33,7 +33,7 @@ from commentlens.plans import gold as G
 from commentlens.plans import run as R
 from commentlens.plans import silver as S
 from commentlens.schemas import BRONZE, BRONZE_FIELDS, MESSAGE_FIELDS, SILVER
-from commentlens.session import new_work_dir, prepare, remove_own_folder, run_time
+from commentlens.session import materialize, new_work_dir, prepare, remove_own_folder, run_time
 from commentlens.sources import pages as P
 from commentlens.sources import tables as TB
 from commentlens.sources.log import decode_messages as decode_of
@@ -74,7 +74,7 @@ def _silver(spark: SparkSession, folder: str, scored: bool = True) -> DataFrame:
 
 def _stored_silver(spark: SparkSession, folder: str, scored: bool = True) -> DataFrame:
     """Silver computed once and checkpointed, for jobs that read it several times."""
-    return _silver(spark, folder, scored).checkpoint(eager=True)
+    return materialize(_silver(spark, folder, scored))
 
 
 def _star(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:

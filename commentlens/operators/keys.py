@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentlens.session import checkpoint_root
+from commentlens.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -23,10 +23,9 @@ def number_rows(df: DataFrame, order: list[Column], key: str, *, start: int = 0,
                 num_ranges: int | None = None) -> DataFrame:
     """Add ``key``: start, start+1, ... in ``order``, which must be unique per row."""
     spark = df.sparkSession
-    checkpoint_root(spark)
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(num_ranges, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = materialize(df.repartitionByRange(num_ranges, *order).sortWithinPartitions(*order))
     tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id())
     range_id = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
     counts = tagged.groupBy(range_id.alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))

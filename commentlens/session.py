@@ -8,7 +8,8 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import Column, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UTC = "UTC"
@@ -92,6 +93,20 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Fix a frame's rows in the shared checkpoint folder and cut its lineage.
+
+    The frame is persisted first, so writing the checkpoint reads the cached
+    rows instead of computing the plan a second time; the cache is released once
+    the checkpoint is written.  A reliable checkpoint survives executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return fixed
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created itself in the same run.
 

@@ -37,8 +37,18 @@ def truncate_tokens(text: str, max_tokens: int | None) -> str:
     return text if end is None else text[:end]
 
 
+def _factory_key(factory) -> str:
+    """A key equal for every unpickled copy of the same factory, so each worker loads once."""
+    if hasattr(factory, "func") and hasattr(factory, "args"):
+        return f"{_factory_key(factory.func)}{factory.args!r}{sorted(factory.keywords.items())!r}"
+    if hasattr(factory, "__qualname__"):
+        return f"{factory.__module__}.{factory.__qualname__}"
+    kind = type(factory)
+    return f"{kind.__module__}.{kind.__qualname__}{sorted(vars(factory).items())!r}"
+
+
 def _model_for(factory: ModelFactory):
-    key = f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}"
+    key = _factory_key(factory)
     model = _MODELS.get(key)
     if model is None:
         model = factory()

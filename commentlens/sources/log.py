@@ -41,9 +41,16 @@ def message_text(value) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _looks_like_object(text: Column) -> Column:
-    trimmed = F.btrim(text, F.lit(" \t\n\r"))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+def _single_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON value that starts as an object.
+
+    ``from_json`` reads the first value and ignores what follows it; wrapped in
+    brackets, a text with anything after its first value is no longer a valid
+    array, so ``json_array_length`` gives null instead of 1.
+    """
+    starts_as_object = F.btrim(text, F.lit(" \t\n\r")).startswith("{")
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return starts_as_object & one_value
 
 
 def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -56,7 +63,7 @@ def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition", "offse
     text = message_text("value")
     decoded = F.from_json(text, MESSAGE, {"mode": "PERMISSIVE"})
     return (
-        log.select(*keep, decoded.alias("m"), _looks_like_object(text).alias("_object"))
+        log.select(*keep, decoded.alias("m"), _single_object(text).alias("_object"))
         .where(F.col("m").isNotNull() & F.col("_object"))
         .select(*keep, *[F.col("m")[name].alias(name) for name in MESSAGE_FIELDS])
     )

@@ -24,6 +24,9 @@ MESSAGES = [
     (b'{"comment_id":"g"} trailing', None),
     (b'{"comment_id":"h\xffi"}', ("h�i", None)),
     (b'{"video_id":"v"}', ("<null>", None)),
+    (b'{"comment_id":"x"}{"comment_id":"y"}', None),
+    (b'{"comment_id":"x"},{"comment_id":"y"}', None),
+    (b'{"comment_id":"q]"}', ("q]", None)),
 ]
 
 

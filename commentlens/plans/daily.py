@@ -35,8 +35,13 @@ def month_of(date_col) -> "F.Column":
 
 
 def write_by_date(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write daily rows partitioned by month, one task per month so each month is one file."""
-    clustered = df.withColumn(PARTITION, month_of("comment_date")).repartition(PARTITION)
+    """Write daily rows partitioned by month.
+
+    Rows are clustered by month with a rebalance, so a small month is written
+    as one file while adaptive execution splits a month that holds a large
+    share of the rows over several tasks.
+    """
+    clustered = df.withColumn(PARTITION, month_of("comment_date")).hint("rebalance", PARTITION)
     writer = clustered.write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")

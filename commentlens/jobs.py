@@ -294,7 +294,7 @@ def silver_incremental(spark: SparkSession, folder: str) -> DataFrame:
     bronze = _bronze(spark, folder)
     scores = _scores(spark, folder)
     stamp = F.unix_micros("processed_at")
-    cuts = bronze.select(stamp.alias("t")).approxQuantile("t", [1 / 3, 2 / 3], 0.0)
+    cuts = bronze.select(stamp.alias("t")).approxQuantile("t", [1 / 3, 2 / 3], 0.01)
     bounds = [None, *cuts, None]
     work = new_work_dir(spark, "silver-state")
     state = None

@@ -102,7 +102,7 @@ def text_length(c) -> Column:
     return F.length(_as_col(c)).cast("int")
 
 
-# Reference SQL (DuckDB, RE2 patterns) over the bronze table, for checking the
+# Equivalent SQL (DuckDB, RE2 patterns) over the bronze table, for checking the
 # column expressions above.  Entity decoding has no SQL counterpart.
 _SQL_WHITE = r"\t-\r\x{1c}-\x{1f}\x{85}\p{Z}"
 HAS_URL_SQL = r"""

@@ -71,7 +71,7 @@ def format_iso_utc(ts) -> Column:
     return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("Z"))
 
 
-# Reference SQL (DuckDB) of the timestamp rules: text gated by the accepted
+# Equivalent SQL (DuckDB) of the timestamp rules: text gated by the accepted
 # form, then cast as an instant, 'Z' assumed when no zone is given.
 def sql_parse_timestamp(expr: str) -> str:
     """DuckDB expression parsing ``expr`` by the rules of ``parse_timestamp``, as a UTC TIMESTAMP."""

@@ -99,7 +99,7 @@ def latest_daily(daily: DataFrame, n: int = 5) -> DataFrame:
     return daily.orderBy(F.col("comment_date").desc(), F.col("video_id").asc()).limit(n)
 
 
-# Reference SQL (DuckDB): mean likes per video from integer sums, halves away from zero.
+# Equivalent SQL (DuckDB): mean likes per video from integer sums, halves away from zero.
 def _rounded_mean_sql() -> str:
     from commentlens.plans.silver import SCORED_COMMENTS_SQL
 

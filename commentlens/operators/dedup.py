@@ -46,7 +46,7 @@ def dedup_comments(bronze: DataFrame) -> DataFrame:
     return best.select("comment_id", *[F.col(f"best.keep_{c}").alias(c) for c in others])
 
 
-# Reference SQL (DuckDB): the kept fetch per comment id, by a window in
+# Equivalent SQL (DuckDB): the kept fetch per comment id, by a window in
 # preference order.
 def _kept_comments_sql() -> str:
     from commentlens.functions.times import sql_parse_timestamp

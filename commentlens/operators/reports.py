@@ -124,7 +124,7 @@ def confident_sample(frame: DataFrame, n: int = 10, threshold: float = HIGH_CONF
     return high_confidence(frame, threshold).orderBy(F.col("confidence").desc(), F.col("comment_id").asc()).limit(n)
 
 
-# Reference SQL (DuckDB): the reporting frame has one row per kept comment, so
+# Equivalent SQL (DuckDB): the reporting frame has one row per kept comment, so
 # reports that need no cleaned text can be stated over the kept, scored rows.
 def _report_sql() -> dict[str, str]:
     from commentlens.plans.silver import SCORED_COMMENTS_SQL

@@ -222,7 +222,7 @@ def dim_video_titles(videos: DataFrame, hits: DataFrame, searches: DataFrame) ->
     )
 
 
-# Reference SQL (DuckDB) over silver's kept and scored columns.
+# Equivalent SQL (DuckDB) over silver's kept and scored columns.
 def _star_sql() -> dict[str, str]:
     from commentlens.plans.silver import SCORED_COMMENTS_SQL
 

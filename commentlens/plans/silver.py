@@ -141,7 +141,7 @@ __all__ = ["build_silver", "silver_build", "silver_columns", "enrich", "with_sen
            "silver_state_rows", "silver_from_state"]
 
 
-# Reference SQL (DuckDB) of silver's kept, parsed and scored columns; text
+# Equivalent SQL (DuckDB) of silver's kept, parsed and scored columns; text
 # cleaning has no SQL counterpart, so the cleaned columns are left out.
 def _scored_comments_sql() -> str:
     from commentlens.functions.times import sql_parse_timestamp

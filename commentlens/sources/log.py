@@ -97,7 +97,7 @@ def publish(messages: DataFrame, *, kafka_options: dict | None = None, path: str
     messages.write.mode("append").parquet(path)
 
 
-# Reference SQL (DuckDB): the log as stored.
+# Equivalent SQL (DuckDB): the log as stored.
 LOG_SCAN_SQL = """
 SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "value" FROM comment_log
 """

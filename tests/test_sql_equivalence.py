@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against SQL stating the same result, run by DuckDB over the same tables."""
 
 import datetime as dt
 import decimal
@@ -76,7 +76,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CHECKS))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_equivalent_sql(spark, tables, name):
     folder, con = tables
     result = con.execute(CHECKS[name])
     columns = [d[0] for d in result.description]

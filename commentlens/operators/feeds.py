@@ -17,6 +17,7 @@ from commentlens.schemas import MESSAGE_FIELDS
 from commentlens.sources.log import decode_messages, encode_message
 from commentlens.sources.pages import flatten_threads
 
+# Default earliest publication time of a "recent" video.
 DEFAULT_CUTOFF = "2026-01-01T00:00:00Z"
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from commentlens.functions.labels import capitalize
 from commentlens.functions.numbers import percent, percent_text
 
+# Report settings: the high-confidence threshold, histogram bins over [0, 1],
+# and the dominant emotion shown when there is none.
 HIGH_CONFIDENCE = 0.95
 HISTOGRAM_BINS = 20
 NO_EMOTION = "N/A"

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.times import calendar_parts, epoch_micros, format_iso_utc
 from commentlens.operators.keys import number_rows
 
+# Placeholder title and channel of a video without search results, and its category.
 UNKNOWN = "Unknown"
 DEFAULT_CATEGORY = "General"
 

@@ -23,6 +23,7 @@ from commentlens.schemas import SILVER_FIELDS
 from commentlens.session import run_time
 from commentlens.sources.tables import parquet_sink
 
+# Language tag of every silver comment; nothing is detected.
 LANGUAGE = "en"
 
 

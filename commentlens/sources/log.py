@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from commentlens.schemas import LOG, MESSAGE, MESSAGE_FIELDS
 
@@ -41,32 +42,23 @@ def message_text(value) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _single_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON value that starts as an object.
-
-    ``from_json`` reads the first value and ignores what follows it; wrapped in
-    brackets, a text with anything after its first value is no longer a valid
-    array, so ``json_array_length`` gives null instead of 1.
-    """
-    starts_as_object = F.btrim(text, F.lit(" \t\n\r")).startswith("{")
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return starts_as_object & one_value
-
-
 def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode each message against the fixed seven-field schema and flatten it.
 
-    Null, empty, truncated, non-JSON and non-object values give no row.  Fields
-    match by exact name; a JSON number or boolean in a text field keeps its
-    literal text; ``like_count`` takes a JSON integer within 32 bits, else null.
+    Null, empty, truncated, non-JSON and non-object values give no row, nor
+    does a value with anything after its first JSON value.  Fields match by
+    exact name; a JSON number or boolean in a text field keeps its literal
+    text; ``like_count`` takes a JSON integer within 32 bits, else null.
+
+    The text is parsed once, as a JSON array after wrapping it in brackets: a
+    message is valid when that array holds exactly one object.  The messages
+    are then expanded by a generator, which keeps later filters (such as the
+    one on ``comment_id``) from being pushed under the parse and repeating it.
     """
-    text = message_text("value")
-    decoded = F.from_json(text, MESSAGE, {"mode": "PERMISSIVE"})
-    return (
-        log.select(*keep, decoded.alias("m"), _single_object(text).alias("_object"))
-        .where(F.col("m").isNotNull() & F.col("_object"))
-        .select(*keep, *[F.col("m")[name].alias(name) for name in MESSAGE_FIELDS])
-    )
+    wrapped = F.concat(F.lit("["), message_text("value"), F.lit("]"))
+    parsed = log.select(*keep, F.from_json(wrapped, ArrayType(MESSAGE), {"mode": "PERMISSIVE"}).alias("_messages"))
+    single = F.when((F.size("_messages") == 1) & F.get("_messages", 0).isNotNull(), F.col("_messages"))
+    return parsed.select(*keep, F.inline(single))
 
 
 def drop_missing_ids(decoded: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Stored API response pages: comment threads and video searches.
 
 Pages are kept as JSON text, one row per fetched page.  Flattening them is a
-``from_json`` plus ``posexplode``; error bodies, truncated JSON and empty item
-lists give no rows.
+``from_json`` plus an outer ``posexplode``; error bodies, truncated JSON and
+empty item lists give no rows.  The outer form, filtered on the position
+afterwards, keeps Spark from inferring a filter on the item list and pushing
+it under the parse, which would parse every body twice.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ def flatten_threads(pages: DataFrame) -> DataFrame:
     snippet = F.col("item.snippet.topLevelComment.snippet")
     return (
         pages.select("video_id", "page", "fetched_at", body["items"].alias("items"))
-        .select("video_id", "page", "fetched_at", F.posexplode("items").alias("position", "item"))
+        .select("video_id", "page", "fetched_at", F.posexplode_outer("items").alias("position", "item"))
+        .where(F.col("position").isNotNull())
         .select(
             "video_id",
             F.col("page").cast("int").alias("page"),
@@ -43,8 +46,8 @@ def flatten_videos(searches: DataFrame) -> DataFrame:
     body = F.from_json(F.col("body"), SEARCH_PAGE_BODY)
     return (
         searches.select("search_id", body["items"].alias("items"))
-        .select("search_id", F.posexplode("items").alias("position", "item"))
-        .where(F.col("item.id.videoId").isNotNull())
+        .select("search_id", F.posexplode_outer("items").alias("position", "item"))
+        .where(F.col("position").isNotNull() & F.col("item.id.videoId").isNotNull())
         .select(
             "search_id",
             F.col("position").cast("int").alias("position"),

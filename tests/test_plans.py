@@ -67,3 +67,9 @@ def test_daily_ignores_partitioning(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_json_parsed_once(spark, small):
+    for job in (jobs.decode_messages, jobs.drop_missing_ids, jobs.flatten_threads, jobs.flatten_videos):
+        assert plan_of(job(spark, small)).count("from_json(") == 1, job.__name__
+    assert plan_of(jobs.bronze_ingest(spark, small)).count("from_json(") == 0

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from commentlens.operators.daily import KEYS, STORED_COLUMNS, as_stored, daily_video_stats, has_key, merge_daily
 from commentlens.plans.report import StageReport
 from commentlens.schemas import DAILY
-from commentlens.session import new_work_dir, remove_own_folder, run_time
+from commentlens.session import materialize, new_work_dir, remove_own_folder, run_time
 from commentlens.sources.tables import read_declared, table_exists
 
 
@@ -68,7 +68,7 @@ def upsert_daily(spark: SparkSession, silver: DataFrame, path: str,
     stamp = run_time(as_of)
     new = daily_video_stats(silver)
     aside = Observation("null_keys")
-    new = new.observe(aside, F.count_if(~has_key(new)).alias("rows"), F.count(F.lit(1)).alias("groups"))
+    new = materialize(new.observe(aside, F.count_if(~has_key(new)).alias("rows"), F.count(F.lit(1)).alias("groups")))
     stored = read_daily(spark, path)
     before = stored.count()
     merged = merge_daily(stored, new, stamp)
@@ -91,6 +91,7 @@ def append_daily(spark: SparkSession, new: DataFrame, path: str, as_of: _dt.date
     Null-key groups are set aside and counted; nothing is written on a clash.
     """
     stamp = run_time(as_of)
+    new = materialize(new)
     nulls = new.where(~has_key(new)).count()
     fresh = as_stored(new.where(has_key(new)), stamp)
     stored = read_daily(spark, path)

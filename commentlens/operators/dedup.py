@@ -22,8 +22,11 @@ def _nulls_last(c: Column, name: str) -> list[Column]:
 
 
 def preference_key(df: DataFrame) -> Column:
-    """A struct that sorts the preferred fetch of a comment first."""
-    fetched = epoch_micros(parse_timestamp(F.col("fetched_at")))
+    """A struct that sorts the preferred fetch of a comment first.
+
+    ``df`` carries ``fetched_micros``, the parsed fetch time, computed once.
+    """
+    fetched = F.col("fetched_micros")
     likes = F.col("like_count").cast("long")
     fields = (
         _nulls_last(-fetched, "fetched_rank")
@@ -35,14 +38,15 @@ def preference_key(df: DataFrame) -> Column:
         + _nulls_last(F.col("processed_at"), "processed_at")
         + _nulls_last(F.col("fetched_at"), "fetched_at")
     )
-    payload = [F.col(c).alias(f"keep_{c}") for c in df.columns if c != "comment_id"]
+    payload = [F.col(c).alias(f"keep_{c}") for c in df.columns if c not in ("comment_id", "fetched_micros")]
     return F.struct(*fields, *payload)
 
 
 def dedup_comments(bronze: DataFrame) -> DataFrame:
     """Keep the preferred bronze row per exact comment id; columns unchanged."""
     others = [c for c in bronze.columns if c != "comment_id"]
-    best = bronze.groupBy("comment_id").agg(F.min(preference_key(bronze)).alias("best"))
+    ranked = bronze.withColumn("fetched_micros", epoch_micros(parse_timestamp(F.col("fetched_at"))))
+    best = ranked.groupBy("comment_id").agg(F.min(preference_key(ranked)).alias("best"))
     return best.select("comment_id", *[F.col(f"best.keep_{c}").alias(c) for c in others])
 
 

@@ -138,7 +138,6 @@ def silver_from_state(state: DataFrame) -> DataFrame:
     return silver_columns(state)
 
 
-
 # Equivalent SQL (DuckDB) of silver's kept, parsed and scored columns; text
 # cleaning has no SQL counterpart, so the cleaned columns are left out.
 def _scored_comments_sql() -> str:

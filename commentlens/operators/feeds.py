@@ -77,3 +77,20 @@ def log_audit(log: DataFrame, preview_rows: int = 3, preview_chars: int = 60) ->
     )
     return first.select(F.row_number().over(order).cast("int").alias("rank"), "partition", "offset",
                         preview.alias("preview"), total.alias("total_messages"))
+
+
+# Equivalent SQL (DuckDB): per search, the first five hits published from 2026 on.
+def _recent_videos_sql() -> str:
+    from commentlens.functions.times import sql_parse_timestamp
+    from commentlens.sources.pages import FLATTEN_VIDEOS_SQL
+
+    return f"""
+SELECT search_id, CAST(rank AS INTEGER) AS rank, position, video_id, title, channel, published_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY position) AS rank
+      FROM (SELECT *, {sql_parse_timestamp('published_at')} AS published_ts FROM ({FLATTEN_VIDEOS_SQL}) hits) parsed
+      WHERE published_ts >= TIMESTAMP '2026-01-01 00:00:00') ranked
+WHERE rank <= 5
+"""
+
+
+RECENT_VIDEOS_SQL = _recent_videos_sql()

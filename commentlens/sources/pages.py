@@ -57,3 +57,38 @@ def flatten_videos(searches: DataFrame) -> DataFrame:
             F.col("item.snippet.publishedAt").alias("published_at"),
         )
     )
+
+
+# Equivalent SQL (DuckDB) of the flattening: bodies that are not valid JSON,
+# or have no item array, give no rows; like counts that are not 32-bit JSON
+# integers count as missing.
+def _item(path: str) -> str:
+    return f"json_extract_string(j, '$.items[' || position || ']{path}')"
+
+
+FLATTEN_VIDEOS_SQL = f"""
+WITH pages AS (SELECT search_id, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM search_pages),
+items AS (SELECT search_id, j, unnest(range(CAST(json_array_length(j, '$.items') AS BIGINT))) AS position
+          FROM pages WHERE json_type(j, '$.items') = 'ARRAY')
+SELECT search_id, CAST(position AS INTEGER) AS position, {_item('.id.videoId')} AS video_id,
+       {_item('.snippet.title')} AS title, {_item('.snippet.channelTitle')} AS channel,
+       {_item('.snippet.publishedAt')} AS published_at
+FROM items WHERE {_item('.id.videoId')} IS NOT NULL
+"""
+
+_LIKES = "json_extract(j, '$.items[' || position || '].snippet.topLevelComment.snippet.likeCount')"
+FLATTEN_THREADS_SQL = f"""
+WITH pages AS (SELECT video_id, page, fetched_at, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+               FROM thread_pages),
+items AS (SELECT video_id, page, fetched_at, j,
+                 unnest(range(CAST(json_array_length(j, '$.items') AS BIGINT))) AS position
+          FROM pages WHERE json_type(j, '$.items') = 'ARRAY')
+SELECT video_id, page, timezone('UTC', fetched_at) AS fetched_at, CAST(position AS INTEGER) AS position,
+       {_item('.id')} AS comment_id,
+       {_item('.snippet.topLevelComment.snippet.authorDisplayName')} AS author,
+       {_item('.snippet.topLevelComment.snippet.textDisplay')} AS text,
+       {_item('.snippet.topLevelComment.snippet.publishedAt')} AS published_at,
+       coalesce(CASE WHEN json_type({_LIKES}) IN ('UBIGINT', 'BIGINT')
+                     THEN TRY_CAST(CAST({_LIKES} AS VARCHAR) AS INTEGER) END, 0) AS like_count
+FROM items
+"""

@@ -10,9 +10,9 @@ import pytest
 
 from commentlens import jobs
 from commentlens.functions import text, times
-from commentlens.operators import daily, dedup, reports, star
+from commentlens.operators import daily, dedup, feeds, reports, star
 from commentlens.plans import silver
-from commentlens.sources import log
+from commentlens.sources import log, pages
 
 TABLES = ["comment_log", "bronze_comments", "thread_pages", "search_pages", "emotion_scores", "daily_stats_stored"]
 
@@ -46,6 +46,9 @@ CHECKS = {
     "emotion_by_video": reports.EMOTION_BY_VIDEO_SQL,
     "confidence_histogram": reports.CONFIDENCE_HISTOGRAM_SQL,
     "confidence_stats": reports.CONFIDENCE_STATS_SQL,
+    "flatten_videos": pages.FLATTEN_VIDEOS_SQL,
+    "flatten_threads": pages.FLATTEN_THREADS_SQL,
+    "recent_videos": feeds.RECENT_VIDEOS_SQL,
 }
 
 

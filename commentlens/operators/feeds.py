@@ -94,3 +94,21 @@ WHERE rank <= 5
 
 
 RECENT_VIDEOS_SQL = _recent_videos_sql()
+
+
+# Equivalent SQL (DuckDB): latest copy of each page, then the first 100 comments per video.
+def _cap_per_video_sql() -> str:
+    from commentlens.sources.pages import FLATTEN_THREADS_SQL
+
+    latest = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, page
+                                ORDER BY fetched_at DESC NULLS LAST, body NULLS LAST) AS copy
+                               FROM thread_pages) c WHERE copy = 1)"""
+    flat = FLATTEN_THREADS_SQL.replace("FROM thread_pages", f"FROM {latest} thread_pages")
+    return f"""
+SELECT video_id, CAST(rank AS INTEGER) AS rank, page, position, comment_id, author, text, published_at, like_count
+FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY page, position) AS rank FROM ({flat}) f) ranked
+WHERE rank <= 100
+"""
+
+
+CAP_PER_VIDEO_SQL = _cap_per_video_sql()

@@ -257,3 +257,22 @@ CALENDAR_PARTS_SQL = STAR_SQL["calendar_parts"]
 IS_WEEKEND_SQL = STAR_SQL["is_weekend"]
 COMMENT_DATE_SQL = STAR_SQL["comment_date"]
 LOOKUP_TIME_KEY_SQL = STAR_SQL["lookup_time_key"]
+
+
+# Equivalent SQL (DuckDB): the video dimension with the title and channel of each video's best hit.
+def _dim_video_titles_sql() -> str:
+    from commentlens.sources.pages import FLATTEN_VIDEOS_SQL
+
+    return f"""
+SELECT d.video_sk, d.video_id, coalesce(b.title, 'Unknown') AS title, coalesce(b.channel, 'Unknown') AS channel,
+       d.category
+FROM ({DIM_VIDEO_SQL}) d
+LEFT JOIN (SELECT video_id, title, channel FROM (
+             SELECT h.video_id, h.title, h.channel, row_number() OVER (
+               PARTITION BY h.video_id ORDER BY s.fetched_at DESC NULLS LAST, h.search_id, h.position) AS pick
+             FROM ({FLATTEN_VIDEOS_SQL}) h LEFT JOIN search_pages s ON s.search_id = h.search_id) ranked
+           WHERE pick = 1) b ON b.video_id = d.video_id
+"""
+
+
+DIM_VIDEO_TITLES_SQL = _dim_video_titles_sql()

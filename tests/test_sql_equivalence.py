@@ -49,6 +49,8 @@ CHECKS = {
     "flatten_videos": pages.FLATTEN_VIDEOS_SQL,
     "flatten_threads": pages.FLATTEN_THREADS_SQL,
     "recent_videos": feeds.RECENT_VIDEOS_SQL,
+    "cap_per_video": feeds.CAP_PER_VIDEO_SQL,
+    "dim_video_titles": star.DIM_VIDEO_TITLES_SQL,
 }
 
 

@@ -276,3 +276,47 @@ LEFT JOIN (SELECT video_id, title, channel FROM (
 
 
 DIM_VIDEO_TITLES_SQL = _dim_video_titles_sql()
+
+
+# Equivalent SQL (DuckDB) of the key lookups, the fact and the key tables.
+def _key_sql() -> dict[str, str]:
+    from commentlens.plans.silver import SCORED_COMMENTS_SQL
+
+    silver = f"({SCORED_COMMENTS_SQL}) silver"
+    micros = "((epoch_us(t) % 1000000) + 1000000) % 1000000"
+    iso = (f"strftime(t, '%Y-%m-%dT%H:%M:%S') || CASE WHEN {micros} <> 0 "
+           f"THEN '.' || lpad(CAST({micros} AS VARCHAR), 6, '0') ELSE '' END || 'Z'")
+    fact = f"""SELECT row_number() OVER (ORDER BY s.comment_id) - 1 AS sentiment_sk, s.comment_id,
+       epoch_us(s.published_at) AS time_sk, v.video_sk, a.author_sk, s.sentiment_label,
+       CASE s.sentiment_label WHEN 'positive' THEN CAST(s.emotion_score AS DOUBLE)
+            WHEN 'negative' THEN -CAST(s.emotion_score AS DOUBLE) ELSE 0.0 END AS sentiment_score,
+       s.emotion_label, s.emotion_score AS confidence, s.like_count
+FROM {silver.replace(') silver', ') s')}
+LEFT JOIN ({DIM_VIDEO_SQL}) v ON v.video_id = s.video_id
+LEFT JOIN ({DIM_AUTHOR_SQL}) a ON a.author_name = s.author"""
+    times = f"SELECT DISTINCT published_at AS t FROM {silver} WHERE published_at IS NOT NULL"
+    return {
+        "lookup_video_key": f"""SELECT s.comment_id, v.video_sk FROM {silver.replace(') silver', ') s')}
+LEFT JOIN ({DIM_VIDEO_SQL}) v ON v.video_id = s.video_id""",
+        "lookup_author_key": f"""SELECT s.comment_id, a.author_sk FROM {silver.replace(') silver', ') s')}
+LEFT JOIN ({DIM_AUTHOR_SQL}) a ON a.author_name = s.author""",
+        "fact_columns": fact,
+        "rename_author": f"SELECT author_sk, author_name AS author FROM ({DIM_AUTHOR_SQL}) a",
+        "surrogate_keys": f"""SELECT 'time' AS table_name, {iso} AS natural_value, epoch_us(t) AS sk FROM ({times}) t
+UNION ALL SELECT 'video', video_id, video_sk FROM ({DIM_VIDEO_SQL}) v
+UNION ALL SELECT 'author', author_name, author_sk FROM ({DIM_AUTHOR_SQL}) a
+UNION ALL SELECT 'fact', comment_id, sentiment_sk FROM ({fact}) f""",
+        "dimension_order": f"""SELECT 'time' AS table_name, {iso} AS natural_value,
+       row_number() OVER (ORDER BY t) AS rank FROM ({times}) t
+UNION ALL SELECT 'video', video_id, video_sk + 1 FROM ({DIM_VIDEO_SQL}) v
+UNION ALL SELECT 'author', author_name, author_sk + 1 FROM ({DIM_AUTHOR_SQL}) a""",
+    }
+
+
+KEY_SQL = _key_sql()
+LOOKUP_VIDEO_KEY_SQL = KEY_SQL["lookup_video_key"]
+LOOKUP_AUTHOR_KEY_SQL = KEY_SQL["lookup_author_key"]
+FACT_COLUMNS_SQL = KEY_SQL["fact_columns"]
+RENAME_AUTHOR_SQL = KEY_SQL["rename_author"]
+SURROGATE_KEYS_SQL = KEY_SQL["surrogate_keys"]
+DIMENSION_ORDER_SQL = KEY_SQL["dimension_order"]

@@ -51,6 +51,12 @@ CHECKS = {
     "recent_videos": feeds.RECENT_VIDEOS_SQL,
     "cap_per_video": feeds.CAP_PER_VIDEO_SQL,
     "dim_video_titles": star.DIM_VIDEO_TITLES_SQL,
+    "lookup_video_key": star.LOOKUP_VIDEO_KEY_SQL,
+    "lookup_author_key": star.LOOKUP_AUTHOR_KEY_SQL,
+    "fact_columns": star.FACT_COLUMNS_SQL,
+    "rename_author": star.RENAME_AUTHOR_SQL,
+    "surrogate_keys": star.SURROGATE_KEYS_SQL,
+    "dimension_order": star.DIMENSION_ORDER_SQL,
 }
 
 

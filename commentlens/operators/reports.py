@@ -170,3 +170,31 @@ SENTIMENT_BY_HOUR_SQL = REPORT_SQL["sentiment_by_hour"]
 EMOTION_BY_VIDEO_SQL = REPORT_SQL["emotion_by_video"]
 CONFIDENCE_HISTOGRAM_SQL = REPORT_SQL["confidence_histogram"]
 CONFIDENCE_STATS_SQL = REPORT_SQL["confidence_stats"]
+
+
+# Equivalent SQL (DuckDB) of the headline tiles and the label display forms.
+def _display_sql() -> dict[str, str]:
+    from commentlens.plans.silver import SCORED_COMMENTS_SQL
+
+    frame = f"(SELECT sentiment_label, emotion_label FROM ({SCORED_COMMENTS_SQL}) silver) frame"
+    tenths = "((2000 * {part} + n) // (2 * n))"
+    pct = "CASE WHEN n > 0 THEN CAST(" + tenths + " / 10.0 AS DECIMAL(5,1)) END"
+    dominant = f"""coalesce((SELECT emotion_label FROM {frame} WHERE emotion_label IS NOT NULL
+        GROUP BY emotion_label ORDER BY count(*) DESC, emotion_label LIMIT 1), 'N/A')"""
+    return {
+        "report_tiles": f"""SELECT n AS total_comments, {pct.format(part='p')} AS positive_pct,
+       {pct.format(part='q')} AS negative_pct, d AS dominant_emotion,
+       upper(substr(d, 1, 1)) || lower(substr(d, 2)) AS dominant_label
+FROM (SELECT count(*) AS n, count(*) FILTER (WHERE sentiment_label = 'positive') AS p,
+             count(*) FILTER (WHERE sentiment_label = 'negative') AS q, {dominant} AS d FROM {frame}) c""",
+        "display_labels": f"""SELECT emotion_label AS emotion,
+       upper(substr(emotion_label, 1, 1)) || lower(substr(emotion_label, 2)) AS label,
+       CAST(CAST({tenths.format(part='c')} / 10.0 AS DECIMAL(18,1)) AS VARCHAR) || '%' AS share_text
+FROM (SELECT emotion_label, count(*) AS c, sum(count(*)) OVER () AS n FROM {frame} GROUP BY emotion_label) g
+WHERE emotion_label IS NOT NULL""",
+    }
+
+
+DISPLAY_SQL = _display_sql()
+REPORT_TILES_SQL = DISPLAY_SQL["report_tiles"]
+DISPLAY_LABELS_SQL = DISPLAY_SQL["display_labels"]

@@ -169,3 +169,6 @@ SELECT comment_id, sentiment_label, emotion_score,
                             WHEN 'negative' THEN -CAST(emotion_score AS DOUBLE) ELSE 0.0 END AS sentiment_score
 FROM ({SCORED_COMMENTS_SQL}) silver
 """
+TAG_LANGUAGE_SQL = f"""
+SELECT comment_id, 'en' AS language FROM ({SCORED_COMMENTS_SQL}) silver
+"""

@@ -57,6 +57,9 @@ CHECKS = {
     "rename_author": star.RENAME_AUTHOR_SQL,
     "surrogate_keys": star.SURROGATE_KEYS_SQL,
     "dimension_order": star.DIMENSION_ORDER_SQL,
+    "report_tiles": reports.REPORT_TILES_SQL,
+    "display_labels": reports.DISPLAY_LABELS_SQL,
+    "tag_language": silver.TAG_LANGUAGE_SQL,
 }
 
 

@@ -6,9 +6,13 @@ import os
 from pyspark.sql import functions as F
 
 from commentlens import jobs
+from commentlens.operators import daily as D
+from commentlens.operators import star
 from commentlens.plans import bronze as B
 from commentlens.plans import gold as G
+from commentlens.plans.silver import build_silver
 from commentlens.schemas import LOG, SILVER
+from commentlens.session import run_time
 from commentlens.sources import tables as TB
 from commentlens.sources.log import decode_messages
 from commentlens.streaming import ingest as ST
@@ -141,3 +145,13 @@ def test_layer_counts(spark, small):
     assert counts["log_decoded"] <= counts["log_messages"]
     full = {r.table_name: r.row_count for r in jobs.full_run(spark, small).collect()}
     assert full["bronze"] == counts["log_decoded"] and full["fact_sentiment"] == full["silver_comments"]
+    chained_silver = build_silver(B.bronze_rows(jobs.log_scan(spark, small), run_time()),
+                                  TB.read_table(spark, small, "emotion_scores")).checkpoint()
+    assert full["silver_comments"] == chained_silver.count()
+    assert full["dim_time"] == star.dim_time(chained_silver).count()
+    assert full["dim_video"] == chained_silver.select("video_id").distinct().count()
+    assert full["dim_author"] == chained_silver.select("author").distinct().count()
+    stored = TB.read_table(spark, small, "daily_stats_stored").select("video_id", "comment_date")
+    new_keys = D.daily_video_stats(chained_silver).where("video_id is not null and comment_date is not null") \
+        .select("video_id", "comment_date")
+    assert full["daily_video_stats"] == stored.union(new_keys).distinct().count()

@@ -60,3 +60,27 @@ def test_page_stream_restart(spark, small, tmp_path):
     streamed = decode_messages(spark.read.parquet(log), keep=()).collect()
     batch = decode_messages(thread_messages(pages), keep=()).collect()
     assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, batch), key=repr)
+
+
+class TokenLimitModel:
+    """A stand-in model with a 512-token limit that fails on any longer text."""
+
+    max_tokens = 512
+
+    def __call__(self, texts):
+        assert all(len(t.split()) <= self.max_tokens for t in texts)
+        return [("neutral", 0.5) for _ in texts]
+
+
+def token_limit_model():
+    return TokenLimitModel()
+
+
+def test_long_texts_cut_to_the_token_limit(spark, small):
+    spark.sparkContext.addPyFile(__file__)
+    comments = jobs.dedup_comments(spark, small).select("comment_id", F.col("text").alias("text_cleaned"))
+    longest = comments.select(F.max(F.size(F.split(F.trim("text_cleaned"), r"\s+")))).first()[0]
+    assert longest > 512
+    scored = score_emotions(comments, token_limit_model, batch_size=16, max_tokens=512)
+    assert scored.where(F.col("emotion_label").isNull()).count() == 0
+    assert scored.count() == comments.count()

@@ -8,7 +8,6 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,15 +95,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Fix a frame's rows in the shared checkpoint folder and cut its lineage.
 
-    The frame is persisted first, so writing the checkpoint reads the cached
-    rows instead of computing the plan a second time; the cache is released once
-    the checkpoint is written.  A reliable checkpoint survives executor loss.
+    An eager reliable checkpoint computes the plan and writes it in one job, so
+    nothing is cached first (caching would only add a pass).  The checkpoint
+    survives executor loss, unlike a cache or a local checkpoint.
     """
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return fixed
+    return df.checkpoint(eager=True)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

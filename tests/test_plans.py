@@ -73,3 +73,10 @@ def test_json_parsed_once(spark, small):
     for job in (jobs.decode_messages, jobs.drop_missing_ids, jobs.flatten_threads, jobs.flatten_videos):
         assert plan_of(job(spark, small)).count("from_json(") == 1, job.__name__
     assert plan_of(jobs.bronze_ingest(spark, small)).count("from_json(") == 0
+
+
+def test_no_single_partition_over_data(spark, small):
+    for job in (jobs.silver_columns, jobs.dedup_comments, jobs.daily_video_stats, jobs.daily_sentiment,
+                jobs.cap_per_video, jobs.recent_videos, jobs.log_to_daily, jobs.decode_messages,
+                jobs.flatten_threads, jobs.dim_time, jobs.rounded_mean):
+        assert "SinglePartition" not in plan_of(job(spark, small)), job.__name__

@@ -17,11 +17,11 @@ the corpus is too large to sort.  Prefix-free parsing sorts much less:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.llm.common import as_bytes
@@ -199,6 +199,15 @@ def counted(rows: DataFrame, length: int) -> DataFrame:
         "key", F.expr("at - far").alias("start"), F.expr(f"at - near + {length}").alias("end"))
 
 
+def copied_texts(source: DataFrame, length: int) -> DataFrame:
+    """A span over the whole of every text of ``length`` bytes or more that several rows share."""
+    texts = source.select("key", F.octet_length("text").alias("end"), F.xxhash64(F.lit(2), "text").alias("check")).where(F.col("end") >= length)
+    same = ["key.text", "check", "end"]
+    copied = texts.groupBy(*same).count().where("count > 1").drop("count")
+    return (texts.select("key", *same).join(copied, ["text", "check", "end"])
+            .select("key", F.lit(0).alias("start"), F.col("end").cast("int").alias("end")))
+
+
 def cut_out(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
     """The bytes outside all spans, and the number of separate runs that the spans cover."""
     kept, runs, done = [], 0, 0
@@ -223,15 +232,23 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     end inside a character; with ``whole_characters``, ``kept`` is a text without
     the remains of such characters.
     """
-    marks = F.struct(F.xxhash64(key, text).alias("a"), F.xxhash64(F.lit(1), text, key).alias("b"))
+    marks = F.struct(F.xxhash64(text).alias("text"), F.xxhash64(F.lit(1), text, key).alias("row"))
     source = docs.select(marks.alias("key"), F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     parsed = parse(source.select("key", "text"), length)
-    dictionary = parsed.groupBy("gram").agg(F.count("*").alias("often")).where("often > 1")
+    # Strings that occur again only because a whole text does are left to copied_texts().
+    place = F.xxhash64("key.text", "at")
+    dictionary = (parsed.groupBy("gram").agg(F.count("*").alias("often"), F.min(place).alias("one"), F.max(place).alias("other"))
+                  .where("one != other").select("gram", "often"))
     spots = (parsed.join(dictionary, "gram").groupBy("key")
              .agg(F.collect_set(F.struct("gram", "often", "at", "low", "high")).alias("spots")))
-    # The texts are joined twice with all their columns, so Spark can shuffle them once for both.
-    near = surroundings(source.join(spots.hint("shuffle_hash"), "key").select("key", "id", "text", "spots"), length)
-    spans = in_order(near.where(F.col("often") <= together), length).union(counted(near.where(F.col("often") > together), length))
+
+    def near(condition: Callable[[Column], Column]) -> DataFrame:
+        """Surroundings of some triggers.  Texts are always joined with all their columns, so Spark can shuffle them once."""
+        chosen = spots.select("key", F.filter("spots", lambda s: condition(s["often"])).alias("spots")).where(F.size("spots") > 0)
+        return surroundings(source.join(chosen.hint("shuffle_hash"), "key").select("key", "id", "text", "spots"), length)
+
+    spans = (in_order(near(lambda often: often <= together), length).union(counted(near(lambda often: often > together), length))
+             .union(copied_texts(source, length)))
     by_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,3 +75,47 @@ def gathered(batches: Iterator[pa.RecordBatch], column: str, size: int = 8_000_0
             waiting, held = [], 0
     if waiting:
         yield pa.concat_batches(waiting)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, rows: int = 20_000, size: int = 48_000_000) -> Iterator[pa.RecordBatch]:
+    """Join batches sorted by ``column`` into ones of about ``rows`` rows or ``size`` bytes that never part equal values."""
+    waiting: list[pa.RecordBatch] = []
+    count = held = 0
+    for batch in batches:
+        if count >= rows or held >= size:
+            changes = np.flatnonzero(batch[column].to_numpy() != waiting[-1][column][-1].as_py())
+            if len(changes):
+                yield pa.concat_batches([*waiting, batch.slice(0, int(changes[0]))])
+                batch, waiting, count, held = batch.slice(int(changes[0])), [], 0, 0
+        waiting.append(batch)
+        count, held = count + batch.num_rows, held + batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def in_blocks(rows: DataFrame, keys: list[str], node: str, size: int) -> DataFrame:
+    """Deal rows into groups in which every two rows with equal ``keys`` meet, however many there are.
+
+    Adds ``group`` and ``part``.  Two rows of a group are to be compared if their
+    parts differ.  Keys of up to ``size`` rows are one group.  Larger ones are
+    split into parts, and every pair of parts is a group, as is every part by
+    itself, where each row counts as a part of its own.  Rows that are alone
+    with their keys are dropped.  ``node`` names a column of distinct whole numbers.
+    """
+    sizes = rows.groupBy(*keys).count().where("count > 1").select(*keys, F.ceil(F.col("count") / size).alias("parts"))
+    split = (rows.join(sizes, keys).withColumn("part", F.pmod(F.xxhash64(node), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    return split.select(*rows.columns, F.xxhash64(*keys, F.least("part", "other"), F.greatest("part", "other")).alias("group"),
+                        F.when(F.col("part") == F.col("other"), F.col(node).cast("long")).otherwise(F.col("part")).alias("part"))
+
+
+def roots(a: np.ndarray, b: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """For each position, the smallest name among those it is connected to by pairs of positions."""
+    label = names.copy()
+    while True:
+        before = label.copy()
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, a, low)
+        np.minimum.at(label, b, low)
+        if (label == before).all():
+            return label

@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.llm.common import as_bytes, gathered
+from commentlens.llm.common import as_bytes, gathered, in_blocks, roots, whole_groups
 from commentlens.llm.components import components
 from commentlens.session import materialize
 
 BANDS, ROWS = 20, 4
+#: Documents of one band's group that are compared in one block.
+BLOCK = 2000
 #: Letters A-Z in lower case, all white space as a space.
 FOLDED = bytes(32 if b in b"\t\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -101,16 +103,20 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, f"id {kind}, size bigint, whole bigint, bands array<bigint>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets share at least ``percent`` of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets of some documents: ``id``, ``shingles`` (sorted 64-bit hashes)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches, "text", 4_000_000):
             found = [s.tobytes() for s in shingle_sets(as_bytes(batch["text"]), size)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.binary())], ["id", "shingles"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chosen = docs.join(wanted.hint("shuffle_hash"), "id", "left_semi").select("id", "text")
+    return chosen.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
+
+
+def near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets share at least ``percent`` of their union."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
             for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
@@ -120,10 +126,51 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
             kept = pa.array(near, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)], ["a", "b"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    found = docs.join(wanted.hint("shuffle_hash"), "id", "left_semi").select("id", "text").mapInArrow(sets, f"id {kind}, shingles binary")
-    both = (pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y"))
-    return both.mapInArrow(compare, f"a {kind}, b {kind}").distinct()
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    return both.mapInArrow(run, "a bigint, b bigint")
+
+
+def linked_sets(sets: list[np.ndarray], components: np.ndarray, parts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets of different components and parts that share at least ``percent`` of their union.
+
+    Each set is marked in a table of all shingles, in which the others then look
+    up theirs, so one pass over the sets compares one of them with all.
+    """
+    sizes = np.array([len(s) for s in sets])
+    known, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    marked = np.zeros(len(known), np.int32)
+    found = []
+    for i in range(len(sets) - 1):
+        own = flat[starts[i]:starts[i + 1]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[flat[starts[i + 1]:]], starts[i + 1:-1] - starts[i + 1])
+        marked[own] = 0
+        near = np.flatnonzero((100 * common >= percent * (sizes[i] + sizes[i + 1:] - common))
+                              & (components[i + 1:] != components[i]) & (parts[i + 1:] != parts[i])) + i + 1
+        if len(near):
+            found.append(np.stack((np.full(len(near), i), near)))
+    return tuple(np.concatenate(found, axis=1)) if found else (starts[:0], starts[:0])
+
+
+def linked_within(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within groups of ``in_blocks``, as a link of every node to the smallest one that it is connected to there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "group"):
+            groups, nodes, parts, components = (batch[c].to_numpy() for c in ("group", "node", "part", "component"))
+            cuts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
+            out = []
+            for start, end in zip(cuts, cuts[1:]):
+                own = [np.frombuffer(x, np.uint64) for x in batch["shingles"].slice(start, end - start).to_pylist()]
+                a, b = linked_sets(own, components[start:end], parts[start:end], percent)
+                least = roots(a, b, nodes[start:end])
+                linked = least != nodes[start:end]
+                out.append(np.stack((nodes[start:end][linked], least[linked])))
+            a, b = np.concatenate(out, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    whole = rows.join(sets.toDF("node", "shingles"), "node").select("group", "node", "part", "component", "shingles")
+    return whole.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -135,34 +182,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     document; rows with a null key link with nothing and are kept.
 
     Documents of equal sets are one node from the start.  In each band's group
-    every node is compared with the group's smallest and largest node only;
-    nodes that this leaves in different components are then compared with each
-    other, so large groups of copies never turn into all their pairs.
+    every node is compared with the group's smallest and largest node, which
+    joins most copies.  Where a group still holds several components, their
+    nodes are compared with each other inside one task, in blocks, so that no
+    group turns into rows for all its pairs.  Keys are whole numbers.
     """
-    source = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     signed = materialize(signatures(source, words))
     equal = signed.where("id is not null and whole is not null").groupBy("whole", "size").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
-    members = materialize(equal.select("node", "size", F.explode("bands").alias("band")))
-
-    alike = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+    members = equal.select("node", "size", F.explode("bands").alias("band"))
     ends = (members.groupBy("band").agg(F.min(F.struct("node", "size")).alias("low"), F.max(F.struct("node", "size")).alias("high"))
-            .where("low.node != high.node").select("band", F.explode(F.array("low", "high")).alias("end")))
-    stars = (members.join(ends, "band").select("node", "size", F.col("end.node").alias("other"), F.col("end.size").alias("other_size"))
-             .where((F.col("node") != F.col("other")) & alike)
-             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    links = materialize(confirmed(materialize(stars), source, words, percent))
+            .where("low.node != high.node"))
+    members = materialize(members.join(ends, "band"))
+    sets = materialize(full_sets(source, members.select(F.col("node").alias("id")).distinct(), words))
+
+    end = F.explode(F.array("low", "high")).alias("end")
+    alike = F.least("size", "end.size") * 100 >= F.greatest("size", "end.size") * percent
+    stars = (members.select("node", "size", end).where((F.col("node") != F.col("end.node")) & alike)
+             .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct())
+    links = materialize(near_pairs(stars, sets, percent))
     groups = components(links)
 
-    placed = (members.join(groups, "node", "left").select("band", "node", "size", F.coalesce("component", "node").alias("component")))
-    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("band")
-    open_bands = materialize(placed.join(split, "band"))
-    others = open_bands.toDF("band", "other", "other_size", "other_component")
-    left = (open_bands.join(others, "band").where((F.col("component") < F.col("other_component")) & alike)
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    left = materialize(left)
-    if not left.isEmpty():
-        groups = components(links.union(confirmed(left, source, words, percent)))
+    placed = members.select("band", "node").join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("count"))
+    # Two nodes that are apart have been compared already.
+    split = split.where("least != most and count > 2").select("band")
+    rest = materialize(linked_within(in_blocks(placed.join(split, "band"), ["band"], "node", BLOCK), sets, percent))
+    if not rest.isEmpty():
+        groups = components(groups.toDF("a", "b").union(rest))
 
     same = equal.select("whole", "size", "node").join(groups, "node", "left").select(
         "whole", "size", F.coalesce("component", "node").alias("component"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.llm.common import in_blocks, roots, whole_groups
 from commentlens.llm.components import components
 from commentlens.llm.vectors import units, usable
 from commentlens.session import materialize
@@ -77,18 +78,6 @@ def links_within(groups: np.ndarray, lists: np.ndarray, parts: np.ndarray, masks
     return tuple(np.concatenate(found, axis=1)) if found else (ends[:0], ends[:0])
 
 
-def roots(count: int, a: np.ndarray, b: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """For each row, the smallest name among the rows it is connected to by the pairs."""
-    label = names.copy()
-    while True:
-        before = label.copy()
-        low = np.minimum(label[a], label[b])
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        if (label == before).all():
-            return label
-
-
 def near_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", vector: str = "embedding", label: str = "label",
                  pivots: int = 64, nearest: int = 6, shared: int = 3, sample: int = 2000) -> DataFrame:
     """Links between vectors of one label whose cosine is ``least`` or more.
@@ -132,40 +121,21 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", v
     nodes = described.groupBy("label", "content").agg(F.min("id").alias("node"), F.count("*").alias("copies"),
                                                       F.first("mask").alias("mask"), F.first("lists").alias("lists"))
     listed = nodes.select("label", F.explode("lists").alias("list"), "node", "copies", "mask", "content")
-    lengths = listed.groupBy("label", "list").count().where("count > 1").withColumn("parts", F.ceil(F.col("count") / BLOCK))
-    placed = (listed.join(lengths, ["label", "list"])
-              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-              .select(F.xxhash64("label", "list", F.least("part", "other"), F.greatest("part", "other")).alias("group"), "list",
-                      F.when(F.col("parts") == 1, F.col("node")).when(F.col("part") == F.col("other"), F.lit(-1)).otherwise(F.col("part")).alias("part"),
-                      F.col("label").cast("string").alias("label"), "node", "copies", "mask", "content"))
-    # A part is also compared with itself: there its rows count as parts of their own.
-    placed = placed.withColumn("part", F.when(F.col("part") == -1, F.col("node")).otherwise(F.col("part")))
-
-    def compare(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
-        batch = pa.concat_batches(waiting)
+    placed = in_blocks(listed, ["label", "list"], "node", BLOCK)
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         groups, lists, parts, ids, copies, masks = (batch[c].to_numpy() for c in ("group", "list", "part", "node", "copies", "mask"))
         rows = units(np.frombuffer(b"".join(batch["content"].to_pylist()), f"<f{wide}").reshape(len(ids), -1).astype(np.float64))
         a, b = links_within(groups, lists.view(np.uint64), parts, masks.view(np.uint64), rows, least, shared)
         links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
         linked = np.flatnonzero(links)
-        return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(roots(len(ids), a, b, ids)[linked])],
+        return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(roots(a, b, ids)[linked])],
                                           ["node", "links", "root"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        held = 0
-        for batch in batches:
-            changes = np.flatnonzero(batch["group"].to_numpy() != (waiting[-1]["group"][-1].as_py() if waiting else None))
-            if held >= 20_000 and len(changes):  # begin anew where the next group begins
-                yield compare([*waiting, batch.slice(0, int(changes[0]))])
-                batch, waiting, held = batch.slice(int(changes[0])), [], 0
-            waiting.append(batch)
-            held += batch.num_rows
-        if waiting:
-            yield compare(waiting)
-
-    found = materialize(placed.repartition("group").sortWithinPartitions("group").mapInArrow(run, "node bigint, links bigint, root bigint"))
+        yield from map(compare, whole_groups(batches, "group"))
+
+    found = materialize(placed.drop("label").repartition("group").sortWithinPartitions("group").mapInArrow(run, "node bigint, links bigint, root bigint"))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.select("node", "root"))
     linked = (nodes.select("label", "content", "node", "copies").join(totals, "node", "left").join(groups, "node", "left")

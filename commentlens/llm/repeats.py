@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.llm.common import as_bytes
+from commentlens.llm.common import as_bytes, whole_groups
 
 #: Bytes that the rolling hash covers.
 GRAM = 48
@@ -153,8 +153,7 @@ def repeated(around: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarr
 
 def in_order(rows: DataFrame, length: int) -> DataFrame:
     """Spans ``key``, ``start``, ``end`` of repeated strings at triggers, whose equal opening strings come together."""
-    def spans(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
-        batch = pa.concat_batches(waiting)
+    def spans(batch: pa.RecordBatch) -> pa.RecordBatch:
         around = np.frombuffer(b"".join(batch["around"].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
         first, last = repeated(around, *(batch[c].to_numpy().astype(np.int64) for c in ("at", "low", "high")), length)
         found = np.flatnonzero(last >= 0)
@@ -162,23 +161,7 @@ def in_order(rows: DataFrame, length: int) -> DataFrame:
                                            pa.array((last[found] + length).astype(np.int32))], ["key", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        held = 0
-        for batch in batches:
-            grams = batch["gram"].to_numpy()
-            cut = 0
-            if held >= 30_000:  # begin anew where the next opening string begins
-                changes = np.flatnonzero(grams != waiting[-1]["gram"][-1].as_py())
-                cut = int(changes[0]) if len(changes) else len(grams)
-                waiting.append(batch.slice(0, cut))
-                if cut < len(grams):
-                    yield spans(waiting)
-                    waiting, held = [], 0
-            if cut < len(grams):
-                waiting.append(batch.slice(cut))
-            held += len(grams) - cut
-        if waiting:
-            yield spans(waiting)
+        yield from map(spans, whole_groups(batches, "gram", rows=30_000))
 
     sorted_rows = rows.repartition("gram").sortWithinPartitions("gram")
     return sorted_rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, start int, end int")

@@ -117,7 +117,7 @@ def telling(counts: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
 
     ``counts`` holds, per label, the number of examples with each gram.
     """
-    total, rows = counts.sum(axis=0), sizes.sum()
+    total, rows = counts.sum(axis=0), max(sizes.sum(), 1)
     expected = total * (sizes / rows)[:, None]
     missing, lacking = sizes[:, None] - counts, (rows - total) * (sizes / rows)[:, None]
     with np.errstate(divide="ignore", invalid="ignore"):

@@ -2,7 +2,7 @@
 
 Each job takes a Spark session and the folder holding the comment tables
 (``comment_log``, ``bronze_comments``, ``thread_pages``, ``search_pages``,
-``emotion_scores`` and ``daily_stats_stored``, one Parquet file each), runs one
+``emotion_scores``, ``daily_stats_stored`` and ``daily_sentiment_stored``, one Parquet file each), runs one
 stage or report over the whole tables and returns its result as a DataFrame.
 Jobs that store tables write them to a fresh folder under the session's
 checkpoint folder and return what they read back.  Run times default to the
@@ -38,7 +38,7 @@ from commentlens.sources import pages as P
 from commentlens.sources import tables as TB
 from commentlens.sources.log import decode_messages as decode_of
 from commentlens.sources.log import drop_missing_ids as drop_missing_of
-from commentlens.sources.log import read_log
+from commentlens.sources.log import publish, read_log
 from commentlens.streaming import ingest as ST
 
 LOG_TABLE = "comment_log"
@@ -47,6 +47,9 @@ SCORES_TABLE = "emotion_scores"
 THREADS_TABLE = "thread_pages"
 SEARCHES_TABLE = "search_pages"
 DAILY_TABLE = "daily_stats_stored"
+DAILY_SENTIMENT_TABLE = "daily_sentiment_stored"
+# Files that a stream takes at once; a failure repeats one such batch, not the whole log.
+FILES_PER_BATCH = 100
 
 
 # ----------------------------------------------------------------- inputs
@@ -56,11 +59,11 @@ def _spark(spark: SparkSession) -> SparkSession:
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
-    return TB.spread(TB.read_declared(spark, TB.table_path(folder, BRONZE_TABLE), BRONZE))
+    return TB.read_declared(spark, TB.table_path(folder, BRONZE_TABLE), BRONZE)
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return TB.spread(read_log(spark, TB.table_path(folder, LOG_TABLE)))
+    return read_log(spark, TB.table_path(folder, LOG_TABLE))
 
 
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,19 +75,20 @@ def _silver(spark: SparkSession, folder: str, scored: bool = True) -> DataFrame:
     return S.build_silver(_bronze(spark, folder), scores=scores)
 
 
-def _stored_silver(spark: SparkSession, folder: str, scored: bool = True) -> DataFrame:
-    """Silver computed once and checkpointed, for jobs that read it several times."""
-    return materialize(_silver(spark, folder, scored))
+def _stored_silver(spark: SparkSession, folder: str, columns: list[str], scored: bool = True) -> DataFrame:
+    """Some columns of silver, computed once and checkpointed, for jobs that read them several times."""
+    return materialize(_silver(spark, folder, scored).select(*columns))
 
 
-def _star(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    silver = _stored_silver(spark, folder)
+def _star(spark: SparkSession, folder: str, *more: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The star schema, and the silver columns that it is made of with ``more`` of them."""
+    silver = _stored_silver(spark, folder, [*star.SOURCE_COLUMNS, *more])
     return star.build_star(silver), silver
 
 
 def _frame(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    gold, silver = _star(spark, folder)
-    return star.denormalize_star(gold, silver.select("comment_id", "text_cleaned"), columns)
+    """Columns of the reporting frame; none of the reports needs keys, so silver gives them without a join."""
+    return star.report_columns(_silver(spark, folder), columns)
 
 
 # ------------------------------------------------------------ text cleaning
@@ -213,7 +217,7 @@ def bronze_stream(spark: SparkSession, folder: str) -> DataFrame:
     _spark(spark)
     work = new_work_dir(spark, "bronze-stream")
     for _ in range(2):
-        stream = ST.read_log_stream(spark, folder, file_name=f"{LOG_TABLE}.parquet")
+        stream = ST.read_log_stream(spark, **ST.landed(spark, TB.table_path(folder, LOG_TABLE)), max_files_per_trigger=FILES_PER_BATCH)
         query = ST.bronze_stream(stream, f"{work}/bronze", f"{work}/checkpoint")
         query.awaitTermination()
     return TB.read_declared(spark, f"{work}/bronze", BRONZE)
@@ -403,6 +407,27 @@ def daily_append(spark: SparkSession, folder: str) -> DataFrame:
     return DP.read_daily(spark, path).select(*D.STORED_COLUMNS)
 
 
+def daily_sentiment_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge silver's daily sentiment counts into the stored ones."""
+    _spark(spark)
+    path = new_work_dir(spark, "daily-sentiment")
+    stored = TB.read_table(spark, folder, DAILY_SENTIMENT_TABLE)
+    DP.upsert_sentiment(spark, _silver(spark, folder), stored, path)
+    return spark.read.parquet(path).select(*D.SENTIMENT_COLUMNS, "created_at")
+
+
+def video_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of positive and negative comments per video, from the stored daily rows."""
+    _spark(spark)
+    return D.sentiment_trend(TB.read_table(spark, folder, DAILY_SENTIMENT_TABLE))
+
+
+def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments per author and day, to spot bursts."""
+    _spark(spark)
+    return D.author_activity(_silver(spark, folder, scored=False))
+
+
 def latest_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The five latest rows of the daily table after the upsert."""
     return D.latest_daily(daily_upsert(spark, folder))
@@ -419,7 +444,7 @@ def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each stage of the chain."""
     _spark(spark)
     log = _log(spark, folder)
-    silver = _stored_silver(spark, folder)
+    silver = _stored_silver(spark, folder, [*star.SOURCE_COLUMNS, "text_length", "has_url"])
     videos, authors = star.dim_video(silver), star.dim_author(silver)
     fact = star.build_fact(silver, videos, authors)
     path = _stored_daily_copy(spark, folder)
@@ -452,19 +477,19 @@ def dim_time(spark: SparkSession, folder: str) -> DataFrame:
 def dim_video(spark: SparkSession, folder: str) -> DataFrame:
     """Video dimension of silver."""
     _spark(spark)
-    return star.dim_video(_stored_silver(spark, folder, scored=False))
+    return star.dim_video(_silver(spark, folder, scored=False))
 
 
 def dim_author(spark: SparkSession, folder: str) -> DataFrame:
     """Author dimension of silver."""
     _spark(spark)
-    return star.dim_author(_stored_silver(spark, folder, scored=False))
+    return star.dim_author(_silver(spark, folder, scored=False))
 
 
 def dimension_order(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of every dimension member in its table's order."""
     _spark(spark)
-    return star.dimension_order(_stored_silver(spark, folder, scored=False))
+    return star.dimension_order(_stored_silver(spark, folder, ["published_at", "video_id", "author", "like_count"], scored=False))
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -483,14 +508,14 @@ def lookup_time_key(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_video_key(spark: SparkSession, folder: str) -> DataFrame:
     """Video key of each silver comment."""
     _spark(spark)
-    silver = _stored_silver(spark, folder, scored=False)
+    silver = _stored_silver(spark, folder, ["comment_id", "video_id"], scored=False)
     return star.lookup_video_key(silver, star.dim_video(silver))
 
 
 def lookup_author_key(spark: SparkSession, folder: str) -> DataFrame:
     """Author key of each silver comment."""
     _spark(spark)
-    silver = _stored_silver(spark, folder, scored=False)
+    silver = _stored_silver(spark, folder, ["comment_id", "author", "like_count"], scored=False)
     return star.lookup_author_key(silver, star.dim_author(silver))
 
 
@@ -505,14 +530,14 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four gold tables of silver and return the fact."""
     _spark(spark)
     warehouse = new_work_dir(spark, "warehouse")
-    G.gold_build(spark, _stored_silver(spark, folder), warehouse)
+    G.gold_build(spark, _stored_silver(spark, folder, star.SOURCE_COLUMNS), warehouse)
     return TB.read_warehouse(spark, warehouse, "fact_sentiment")
 
 
 def rename_author(spark: SparkSession, folder: str) -> DataFrame:
     """The author dimension under the report's column names."""
     _spark(spark)
-    return star.rename_author(star.dim_author(_stored_silver(spark, folder, scored=False))).select(
+    return star.rename_author(star.dim_author(_silver(spark, folder, scored=False))).select(
         "author_sk", "author")
 
 
@@ -542,7 +567,7 @@ def dim_video_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Video dimension with titles and channels from stored search results."""
     _spark(spark)
     searches = TB.read_table(spark, folder, SEARCHES_TABLE)
-    videos = star.dim_video(_stored_silver(spark, folder, scored=False))
+    videos = star.dim_video(_silver(spark, folder, scored=False))
     return star.dim_video_titles(videos, P.flatten_videos(searches), searches)
 
 
@@ -551,13 +576,14 @@ def dim_video_titles(spark: SparkSession, folder: str) -> DataFrame:
 def denormalize_star(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting frame: fact rows with dimension attributes and cleaned text."""
     _spark(spark)
-    return _frame(spark, folder, star.REPORT_COLUMNS)
+    gold, silver = _star(spark, folder, "text_cleaned")
+    return star.denormalize_star(gold, silver.select("comment_id", "text_cleaned"))
 
 
 def attach_text(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned text of each fact row."""
     _spark(spark)
-    gold, silver = _star(spark, folder)
+    gold, silver = _star(spark, folder, "text_cleaned")
     return star.attach_text(gold["fact_sentiment"].select("comment_id"), silver).select("comment_id", "text_cleaned")
 
 
@@ -664,18 +690,17 @@ def cap_per_video(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """One JSON message per flattened thread comment."""
+    """One JSON message per flattened thread comment, published to files and read back."""
     _spark(spark)
-    return feeds.thread_messages(TB.read_table(spark, folder, THREADS_TABLE))
+    messages = feeds.thread_messages(TB.read_table(spark, folder, THREADS_TABLE))
+    path = new_work_dir(spark, "messages")
+    publish(messages, path=path)
+    return TB.read_declared(spark, path, messages.schema)
 
 
 def threads_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Thread pages published as messages and decoded into a bronze table."""
-    _spark(spark)
-    log = feeds.thread_messages(TB.read_table(spark, folder, THREADS_TABLE))
-    path = new_work_dir(spark, "bronze")
-    TB.parquet_sink(B.bronze_rows(log, run_time()), path)
-    return TB.read_declared(spark, path, BRONZE)
+    """Thread pages published as messages, which are then ingested into a bronze table."""
+    return B.ingest_or_keep(spark, encode_messages(spark, folder), new_work_dir(spark, "bronze"))
 
 
 def thread_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -684,7 +709,8 @@ def thread_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "thread-stream")
     schema = TB.read_table(spark, folder, THREADS_TABLE).schema
     for _ in range(2):
-        pages = ST.read_pages_stream(spark, folder, schema, file_name=f"{THREADS_TABLE}.parquet")
+        pages = ST.read_pages_stream(spark, schema=schema, **ST.landed(spark, TB.table_path(folder, THREADS_TABLE)),
+                                     max_files_per_trigger=FILES_PER_BATCH)
         ST.thread_stream(pages, checkpoint=f"{work}/checkpoint", log_path=f"{work}/log").awaitTermination()
-    log = spark.read.parquet(f"{work}/log")
+    log = spark.read.schema("value binary").parquet(f"{work}/log")
     return decode_of(log, keep=()).select(*MESSAGE_FIELDS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.functions.numbers import rounded_mean
+from commentlens.functions.numbers import percent, rounded_mean
 from commentlens.functions.times import comment_date
 from commentlens.operators.keys import number_rows
 
@@ -94,6 +94,25 @@ def merge_daily(stored: DataFrame, new: DataFrame, created_at: Column) -> DataFr
     return kept.unionByName(fresh)
 
 
+def merge_sentiment(stored: DataFrame, new: DataFrame, created_at: Column) -> DataFrame:
+    """As ``merge_daily``, for daily rows with sentiment counts and unrounded means."""
+    columns = [*SENTIMENT_COLUMNS, "created_at"]
+    fresh = new.where(has_key(new)).withColumn("created_at", created_at).select(*columns)
+    return stored.join(fresh.select(*KEYS), KEYS, "left_anti").select(*columns).unionByName(fresh)
+
+
+def sentiment_trend(daily: DataFrame) -> DataFrame:
+    """Share of positive and negative comments of each daily row, to 1 place; null for days without comments."""
+    share = lambda count: F.when(F.col("total_comments") != 0, percent(count, "total_comments"))
+    return daily.select(*KEYS, "total_comments", share("positive_count").alias("positive_pct"), share("negative_count").alias("negative_pct"))
+
+
+def author_activity(silver: DataFrame) -> DataFrame:
+    """Comments per exact author name and UTC day, with the first and last publication time."""
+    return silver.groupBy("author", comment_date("published_at").alias("comment_date")).agg(
+        F.count(F.lit(1)).alias("total_comments"), F.min("published_at").alias("first_published"), F.max("published_at").alias("last_published"))
+
+
 def latest_daily(daily: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` rows with the latest dates, ties by video id."""
     return daily.orderBy(F.col("comment_date").desc(), F.col("video_id").asc()).limit(n)

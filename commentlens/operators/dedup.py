@@ -11,43 +11,32 @@ result does not depend on input order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.functions.times import epoch_micros, parse_timestamp
 
 
-def _nulls_last(c: Column, name: str) -> list[Column]:
-    return [c.isNull().alias(f"{name}_missing"), c.alias(name)]
+def keep_preferred(rows: DataFrame, ties: list[str]) -> DataFrame:
+    """One row per comment id: the latest ``fetched_micros``, then most likes, then the smallest ``ties`` in turn.
 
-
-def preference_key(df: DataFrame) -> Column:
-    """A struct that sorts the preferred fetch of a comment first.
-
-    ``df`` carries ``fetched_micros``, the parsed fetch time, computed once.
+    Nulls come last at every step.  The columns compared are read back from the
+    compared struct, so each is shuffled once.  ``fetched_micros`` is dropped.
     """
-    fetched = F.col("fetched_micros")
-    likes = F.col("like_count").cast("long")
-    fields = (
-        _nulls_last(-fetched, "fetched_rank")
-        + _nulls_last(-likes, "likes_rank")
-        + _nulls_last(F.col("video_id"), "video_id")
-        + _nulls_last(F.col("author"), "author")
-        + _nulls_last(F.col("text"), "text")
-        + _nulls_last(F.col("published_at"), "published_at")
-        + _nulls_last(F.col("processed_at"), "processed_at")
-        + _nulls_last(F.col("fetched_at"), "fetched_at")
-    )
-    payload = [F.col(c).alias(f"keep_{c}") for c in df.columns if c not in ("comment_id", "fetched_micros")]
-    return F.struct(*fields, *payload)
+    order = {"_fetched": -F.col("fetched_micros"), "_likes": -F.col("like_count").cast("long"), **{c: F.col(c) for c in ties}}
+    compared = [field for name, c in order.items() for field in (c.isNull().alias(f"_no_{name}"), c.alias(name))]
+    names = [c for c in rows.columns if c not in ("comment_id", "fetched_micros")]
+    others = [F.col(c) for c in names if c not in ("like_count", *ties)]
+    best = rows.groupBy("comment_id").agg(F.min(F.struct(*compared, *others)).alias("best"))
+    likes = (-F.col("best._likes")).cast(rows.schema["like_count"].dataType)
+    return best.select("comment_id", *[(likes if c == "like_count" else F.col("best")[c]).alias(c) for c in names])
 
 
 def dedup_comments(bronze: DataFrame) -> DataFrame:
     """Keep the preferred bronze row per exact comment id; columns unchanged."""
-    others = [c for c in bronze.columns if c != "comment_id"]
     ranked = bronze.withColumn("fetched_micros", epoch_micros(parse_timestamp(F.col("fetched_at"))))
-    best = ranked.groupBy("comment_id").agg(F.min(preference_key(ranked)).alias("best"))
-    return best.select("comment_id", *[F.col(f"best.keep_{c}").alias(c) for c in others])
+    kept = keep_preferred(ranked, ["video_id", "author", "text", "published_at", "processed_at", "fetched_at"])
+    return kept.select("comment_id", *[c for c in bronze.columns if c != "comment_id"])
 
 
 # Equivalent SQL (DuckDB): the kept fetch per comment id, by a window in

@@ -3,16 +3,20 @@
 A classifier is any object built by a picklable factory that maps a list of
 texts to ``(label, probability)`` pairs.  It is loaded lazily, once per Python
 worker, and fed Arrow batches through an iterator pandas UDF, ``batch_size``
-texts per call, with texts cut to ``max_tokens`` tokens first.
+texts per call.  Texts are scored whole unless ``max_tokens`` is given.  A model
+with its own tokenizer has a method ``cut(text, max_tokens)`` for that; for
+others, tokens are separated by white space.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StringType, StructField, StructType
@@ -25,10 +29,8 @@ _MODELS: dict[str, object] = {}
 _TOKEN = re.compile(r"\S+")
 
 
-def truncate_tokens(text: str, max_tokens: int | None) -> str:
+def truncate_tokens(text: str, max_tokens: int) -> str:
     """Cut a text after its ``max_tokens``-th white-space separated token."""
-    if max_tokens is None:
-        return text
     end = None
     for count, match in enumerate(_TOKEN.finditer(text), start=1):
         if count == max_tokens:
@@ -37,18 +39,7 @@ def truncate_tokens(text: str, max_tokens: int | None) -> str:
     return text if end is None else text[:end]
 
 
-def _factory_key(factory) -> str:
-    """A key equal for every unpickled copy of the same factory, so each worker loads once."""
-    if hasattr(factory, "func") and hasattr(factory, "args"):
-        return f"{_factory_key(factory.func)}{factory.args!r}{sorted(factory.keywords.items())!r}"
-    if hasattr(factory, "__qualname__"):
-        return f"{factory.__module__}.{factory.__qualname__}"
-    kind = type(factory)
-    return f"{kind.__module__}.{kind.__qualname__}{sorted(vars(factory).items())!r}"
-
-
-def _model_for(factory: ModelFactory):
-    key = _factory_key(factory)
+def _model_for(key: str, factory: ModelFactory):
     model = _MODELS.get(key)
     if model is None:
         model = factory()
@@ -56,14 +47,19 @@ def _model_for(factory: ModelFactory):
     return model
 
 
-def scoring_udf(factory: ModelFactory, batch_size: int = 16, max_tokens: int | None = 512):
-    """An iterator pandas UDF: cleaned text -> struct(emotion_label, emotion_score)."""
+def scoring_udf(factory: ModelFactory, batch_size: int = 16, max_tokens: int | None = None):
+    """An iterator pandas UDF: cleaned text -> struct(emotion_label, emotion_score).
+
+    Workers keep a model under a digest of its factory's pickled content, so
+    every copy of one factory shares a model and different factories never do.
+    """
+    key = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _model_for(factory)
-        limit = getattr(model, "max_tokens", max_tokens)
+        model = _model_for(key, factory)
+        cut = getattr(model, "cut", truncate_tokens)
         for texts in batches:
-            values = [truncate_tokens(t, limit) for t in texts.fillna("").astype(str).tolist()]
+            values = [t if max_tokens is None else cut(t, max_tokens) for t in texts.tolist()]
             labels: list[str] = []
             scores: list[float] = []
             for start in range(0, len(values), batch_size):
@@ -76,7 +72,7 @@ def scoring_udf(factory: ModelFactory, batch_size: int = 16, max_tokens: int | N
 
 
 def score_emotions(comments: DataFrame, factory: ModelFactory, *, text_col: str = "text_cleaned",
-                   batch_size: int = 16, max_tokens: int | None = 512) -> DataFrame:
+                   batch_size: int = 16, max_tokens: int | None = None) -> DataFrame:
     """Top emotion and its probability for every comment, empty texts included."""
     udf = scoring_udf(factory, batch_size, max_tokens)
     scored = comments.select("comment_id", udf(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))

@@ -30,6 +30,10 @@ DEFAULT_CATEGORY = "General"
 FACT_COLUMNS = ["sentiment_sk", "comment_id", "time_sk", "video_sk", "author_sk", "sentiment_label",
                 "sentiment_score", "emotion_label", "confidence", "like_count"]
 
+# Silver columns that the star schema is made of.
+SOURCE_COLUMNS = ["comment_id", "published_at", "video_id", "author", "sentiment_label", "sentiment_score",
+                  "emotion_label", "emotion_score", "like_count"]
+
 
 def dim_time(silver: DataFrame) -> DataFrame:
     """One row per distinct non-null publication time with its calendar parts."""
@@ -102,9 +106,7 @@ def fact_columns(keyed: DataFrame) -> DataFrame:
 
 def build_fact(silver: DataFrame, videos: DataFrame, authors: DataFrame) -> DataFrame:
     """One fact row per silver row, keyed against the given dimensions."""
-    base = silver.select("comment_id", "published_at", "video_id", "author", "sentiment_label", "sentiment_score",
-                         "emotion_label", "emotion_score", "like_count")
-    numbered = number_rows(base, [F.col("comment_id").asc_nulls_last()], "sentiment_sk")
+    numbered = number_rows(silver.select(*SOURCE_COLUMNS), [F.col("comment_id").asc_nulls_last()], "sentiment_sk")
     keyed = (
         numbered.withColumn("time_sk", epoch_micros("published_at"))
         .join(videos.select("video_id", "video_sk"), "video_id", "left")
@@ -199,6 +201,20 @@ def denormalize_star(star: dict[str, DataFrame], silver_text: DataFrame | None =
     return frame.select(*wanted)
 
 
+def report_columns(silver: DataFrame, columns: list[str]) -> DataFrame:
+    """Columns of the reporting frame straight from silver: all but ``sentiment_sk``, with no key to look up.
+
+    As in the joined frame, a comment without an id has no text.
+    """
+    time = F.col("published_at")
+    parts = calendar_parts(time)
+    derived = {
+        "confidence": F.col("emotion_score").cast("float"), "time_value": time, "hour": parts["hour"], "day_of_week": parts["day_of_week"],
+        "is_weekend": F.when(time.isNotNull(), parts["is_weekend"]), "text_cleaned": F.when(F.col("comment_id").isNotNull(), F.col("text_cleaned")),
+    }
+    return silver.select(*[derived.get(c, F.col(c)).alias(c) for c in columns])
+
+
 def best_video_hits(hits: DataFrame, searches: DataFrame) -> DataFrame:
     """Per video id, the hit of the latest search (then smallest search id, then position)."""
     fetched = searches.select("search_id", F.col("fetched_at").alias("search_fetched_at"))

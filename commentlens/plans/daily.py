@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.operators.daily import KEYS, STORED_COLUMNS, as_stored, daily_video_stats, has_key, merge_daily
+from commentlens.operators.daily import KEYS, STORED_COLUMNS, as_stored, daily_sentiment, daily_video_stats, has_key, merge_daily, merge_sentiment
 from commentlens.plans.report import StageReport
 from commentlens.schemas import DAILY
 from commentlens.session import materialize, new_work_dir, remove_own_folder, run_time
@@ -85,6 +85,22 @@ def upsert_daily(spark: SparkSession, silver: DataFrame, path: str,
         "null_key_groups": metrics["rows"]})
 
 
+def upsert_sentiment(spark: SparkSession, silver: DataFrame, stored: DataFrame, path: str,
+                     as_of: _dt.datetime | str | None = None) -> StageReport:
+    """Merge silver's daily sentiment rows into ``stored`` and write the result to ``path``, a new version of the table.
+
+    Groups with a null video or date are set aside and counted.
+    """
+    before, aside, after = Observation("daily_input"), Observation("null_keys"), Observation("daily_output")
+    rows = F.count(F.lit(1)).alias("rows")
+    new = daily_sentiment(silver)
+    new = materialize(new.observe(aside, F.count_if(~has_key(new)).alias("rows")))
+    merged = merge_sentiment(stored.observe(before, rows), new, run_time(as_of))
+    write_by_date(merged.observe(after, rows), path)
+    return StageReport("daily_sentiment", written=True, counts={
+        "daily_input": before.get["rows"], "daily_output": after.get["rows"], "null_key_groups": aside.get["rows"]})
+
+
 def append_daily(spark: SparkSession, new: DataFrame, path: str, as_of: _dt.datetime | str | None = None) -> StageReport:
     """Append new daily rows; refuse the whole batch if any key already exists.
 

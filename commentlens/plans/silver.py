@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.labels import sentiment_label, sentiment_score
 from commentlens.functions.text import clean_text, has_url, text_length
 from commentlens.functions.times import parse_timestamp
-from commentlens.operators.dedup import dedup_comments
+from commentlens.operators.dedup import dedup_comments, keep_preferred
 from commentlens.operators.scoring import ModelFactory, attach_scores, scoring_udf
 from commentlens.plans.report import StageReport
 from commentlens.schemas import SILVER_FIELDS
@@ -59,7 +59,7 @@ def silver_columns(df: DataFrame) -> DataFrame:
 
 
 def score(enriched: DataFrame, scores: DataFrame | None, model: ModelFactory | None,
-          batch_size: int = 16, max_tokens: int | None = 512) -> DataFrame:
+          batch_size: int = 16, max_tokens: int | None = None) -> DataFrame:
     """Attach stored scores, or run the model over the cleaned texts."""
     if scores is not None:
         return attach_scores(enriched, scores)
@@ -74,7 +74,7 @@ def score(enriched: DataFrame, scores: DataFrame | None, model: ModelFactory | N
 
 def build_silver(bronze: DataFrame, scores: DataFrame | None = None, model: ModelFactory | None = None,
                  as_of: _dt.datetime | str | Column | None = None, batch_size: int = 16,
-                 max_tokens: int | None = 512) -> DataFrame:
+                 max_tokens: int | None = None) -> DataFrame:
     """Silver rows of a bronze frame, scored from ``scores`` or by ``model``."""
     stamp = as_of if isinstance(as_of, Column) else run_time(as_of)
     kept = dedup_comments(bronze.select("comment_id", "video_id", "author", "text", "published_at", "like_count",
@@ -110,27 +110,11 @@ def silver_state_rows(bronze_batch: DataFrame, scores: DataFrame | None, model:
     return silver.select(*silver_columns(silver).columns, *STATE_EXTRA)
 
 
-def _state_preference(state: DataFrame) -> Column:
-    fetched = F.unix_micros(F.col("fetched_at"))
-    likes = F.col("like_count").cast("long")
-    order = [
-        (-fetched, "fetched_rank"), (-likes, "likes_rank"), (F.col("video_id"), "video_id"),
-        (F.col("author"), "author"), (F.col("text"), "text"), (F.col("raw_published_at"), "raw_published_at"),
-        (F.col("bronze_processed_at"), "bronze_processed_at"), (F.col("raw_fetched_at"), "raw_fetched_at"),
-    ]
-    fields = []
-    for col, name in order:
-        fields += [col.isNull().alias(f"{name}_missing"), col.alias(name)]
-    payload = [F.col(c).alias(f"keep_{c}") for c in state.columns if c != "comment_id"]
-    return F.struct(*fields, *payload)
-
-
 def merge_silver(state: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     """Merge a batch's state rows into the stored state, keeping the preferred fetch per id."""
     both = batch_rows if state is None else state.unionByName(batch_rows)
-    others = [c for c in both.columns if c != "comment_id"]
-    best = both.groupBy("comment_id").agg(F.min(_state_preference(both)).alias("best"))
-    return best.select("comment_id", *[F.col(f"best.keep_{c}").alias(c) for c in others])
+    ranked = both.withColumn("fetched_micros", F.unix_micros("fetched_at"))
+    return keep_preferred(ranked, ["video_id", "author", "text", "raw_published_at", "bronze_processed_at", "raw_fetched_at"])
 
 
 def silver_from_state(state: DataFrame) -> DataFrame:

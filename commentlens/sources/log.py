@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from commentlens.functions.json import parse_objects
 from commentlens.schemas import LOG, MESSAGE, MESSAGE_FIELDS
 
 LOG_COLUMNS = [f.name for f in LOG.fields]
@@ -50,15 +50,12 @@ def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition", "offse
     exact name; a JSON number or boolean in a text field keeps its literal
     text; ``like_count`` takes a JSON integer within 32 bits, else null.
 
-    The text is parsed once, as a JSON array after wrapping it in brackets: a
-    message is valid when that array holds exactly one object.  The messages
-    are then expanded by a generator, which keeps later filters (such as the
-    one on ``comment_id``) from being pushed under the parse and repeating it.
+    The messages are expanded by an outer generator, which keeps later filters (such
+    as the one on ``comment_id``) from being pushed under the parse and repeating it.
     """
-    wrapped = F.concat(F.lit("["), message_text("value"), F.lit("]"))
-    parsed = log.select(*keep, F.from_json(wrapped, ArrayType(MESSAGE), {"mode": "PERMISSIVE"}).alias("_messages"))
-    single = F.when((F.size("_messages") == 1) & F.get("_messages", 0).isNotNull(), F.col("_messages"))
-    return parsed.select(*keep, F.inline(single))
+    parsed = parse_objects(log, message_text("value"), MESSAGE, "_messages", [*keep])
+    expanded = parsed.select(*keep, F.posexplode_outer("_messages").alias("_position", "_message"))
+    return expanded.where(F.col("_position").isNotNull()).select(*keep, *[F.col("_message")[name].alias(name) for name in MESSAGE_FIELDS])
 
 
 def drop_missing_ids(decoded: DataFrame) -> DataFrame:

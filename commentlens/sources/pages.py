@@ -1,8 +1,8 @@
 """Stored API response pages: comment threads and video searches.
 
 Pages are kept as JSON text, one row per fetched page.  Flattening them is a
-``from_json`` plus an outer ``posexplode``; error bodies, truncated JSON and
-empty item lists give no rows.  The outer form, filtered on the position
+``from_json`` plus an outer ``posexplode``; error bodies, anything but one JSON
+object, and empty item lists give no rows.  The outer form, filtered on the position
 afterwards, keeps Spark from inferring a filter on the item list and pushing
 it under the parse, which would parse every body twice.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.functions.json import parse_objects
 from commentlens.schemas import SEARCH_PAGE_BODY, THREAD_PAGE_BODY
 
 
@@ -21,10 +22,10 @@ def flatten_threads(pages: DataFrame) -> DataFrame:
     A page stored twice yields its comments twice.  A missing or null like
     count becomes 0; the text stays as the API escaped it.
     """
-    body = F.from_json(F.col("body"), THREAD_PAGE_BODY)
+    parsed = parse_objects(pages, F.col("body"), THREAD_PAGE_BODY, "bodies", ["video_id", "page", "fetched_at"])
     snippet = F.col("item.snippet.topLevelComment.snippet")
     return (
-        pages.select("video_id", "page", "fetched_at", body["items"].alias("items"))
+        parsed.select("video_id", "page", "fetched_at", F.get("bodies", 0)["items"].alias("items"))
         .select("video_id", "page", "fetched_at", F.posexplode_outer("items").alias("position", "item"))
         .where(F.col("position").isNotNull())
         .select(
@@ -43,9 +44,9 @@ def flatten_threads(pages: DataFrame) -> DataFrame:
 
 def flatten_videos(searches: DataFrame) -> DataFrame:
     """One row per video hit of each stored search page; channel and playlist hits are skipped."""
-    body = F.from_json(F.col("body"), SEARCH_PAGE_BODY)
+    parsed = parse_objects(searches, F.col("body"), SEARCH_PAGE_BODY, "bodies", ["search_id"])
     return (
-        searches.select("search_id", body["items"].alias("items"))
+        parsed.select("search_id", F.get("bodies", 0)["items"].alias("items"))
         .select("search_id", F.posexplode_outer("items").alias("position", "item"))
         .where(F.col("position").isNotNull() & F.col("item.id.videoId").isNotNull())
         .select(

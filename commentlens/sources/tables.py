@@ -9,21 +9,6 @@ from pyspark.sql.types import StructType
 from commentlens.schemas import BRONZE, WAREHOUSE_TABLES
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that reads fewer files, or splits, than the cluster has cores.
-
-    Large inputs arrive in many files and pass through unchanged, with no
-    extra shuffle.  A few files written as single row groups split into byte
-    ranges of which only one per file holds rows, which would leave all costly
-    text work (JSON decoding, cleaning) to a handful of tasks.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target or len(df.inputFiles()) < target:
-        return df.repartition(target)
-    return df
-
-
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"

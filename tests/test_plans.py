@@ -69,6 +69,16 @@ def test_daily_ignores_partitioning(spark, small):
     assert results[0] == results[1]
 
 
+def test_reports_and_dimensions_clean_no_text(spark, small):
+    for job in (jobs.total_comments, jobs.sentiment_share, jobs.emotion_by_video, jobs.dim_video, jobs.dim_author):
+        plan = plan_of(job(spark, small))
+        assert "EvalPython" not in plan and "lower(" not in plan, job.__name__
+
+
+def test_text_steps_do_not_shuffle(spark, small):
+    assert "Exchange" not in plan_of(jobs.has_url(spark, small))
+
+
 def test_json_parsed_once(spark, small):
     for job in (jobs.decode_messages, jobs.drop_missing_ids, jobs.flatten_threads, jobs.flatten_videos):
         assert plan_of(job(spark, small)).count("from_json(") == 1, job.__name__

@@ -38,10 +38,15 @@ def labelled_sample(rows: DataFrame, key: str, label: str, limit: int) -> DataFr
 
     Rows are taken in the order of a hash of their key, so the sample is the
     same in every run and does not depend on partitioning.  Rows without a
-    label are left out.
+    label are left out.  Only hashes low enough to be among the first ``limit``
+    of their label are ranked, so a label's ranking is small however common it is.
     """
     order = F.xxhash64(F.col("key"))
-    ranked = (rows.select(F.col(key).alias("key"), F.col(label).alias("label")).where("key is not null and label is not null")
+    known = rows.select(F.col(key).alias("key"), F.col(label).alias("label")).where("key is not null and label is not null")
+    # A share of the hashes that holds ``limit`` rows and six standard deviations more.
+    share = F.lit(limit + 6 * limit ** 0.5 + 20) / F.count("*")
+    highest = known.groupBy("label").agg((share * 2.0 ** 64 - 2.0 ** 63).alias("highest"))
+    ranked = (known.join(highest, "label").where(order <= F.col("highest"))
               .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy(order, "key")))
               .where(F.col("turn") <= limit))
     return ranked.orderBy("turn", order, "key", "label").limit(limit).select("key", "label")

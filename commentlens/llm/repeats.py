@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.llm.common import as_bytes, whole_groups
+from commentlens.session import new_work_dir
 
 #: Bytes that the rolling hash covers.
 GRAM = 48
@@ -220,8 +221,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     parsed = parse(source.select("key", "text"), length)
     # Strings that occur again only because a whole text does are left to copied_texts().
     place = F.xxhash64("key.text", "at")
-    dictionary = (parsed.groupBy("gram").agg(F.count("*").alias("often"), F.min(place).alias("one"), F.max(place).alias("other"))
-                  .where("one != other").select("gram", "often"))
+    # Stored first: a join with the aggregate itself would keep all places of a common string in one task.
+    stored = new_work_dir(docs.sparkSession, "dictionary")
+    (parsed.groupBy("gram").agg(F.count("*").alias("often"), F.min(place).alias("one"), F.max(place).alias("other"))
+     .where("one != other").select("gram", "often").write.parquet(stored))
+    dictionary = docs.sparkSession.read.parquet(stored)
     spots = (parsed.join(dictionary, "gram").groupBy("key")
              .agg(F.collect_set(F.struct("gram", "often", "at", "low", "high")).alias("spots")))
 

@@ -33,7 +33,7 @@ from commentlens.plans import gold as G
 from commentlens.plans import run as R
 from commentlens.plans import silver as S
 from commentlens.schemas import BRONZE, BRONZE_FIELDS, MESSAGE_FIELDS, SILVER
-from commentlens.session import materialize, new_work_dir, prepare, remove_own_folder, run_time
+from commentlens.session import materialize, new_work_dir, prepare, run_time
 from commentlens.sources import pages as P
 from commentlens.sources import tables as TB
 from commentlens.sources.log import decode_messages as decode_of
@@ -297,24 +297,15 @@ def silver_incremental(spark: SparkSession, folder: str) -> DataFrame:
     _spark(spark)
     bronze = _bronze(spark, folder)
     scores = _scores(spark, folder)
-    stamp = F.unix_micros("processed_at")
-    cuts = bronze.select(stamp.alias("t")).approxQuantile("t", [1 / 3, 2 / 3], 0.01)
-    bounds = [None, *cuts, None]
-    work = new_work_dir(spark, "silver-state")
-    state = None
-    for i in range(len(bounds) - 1):
-        cond = F.lit(True)
-        if bounds[i] is not None:
-            cond = cond & (stamp > F.lit(int(bounds[i])))
-        if bounds[i + 1] is not None:
-            cond = cond & (stamp <= F.lit(int(bounds[i + 1])))
-        batch = S.silver_state_rows(bronze.where(cond), scores, None, run_time())
-        merged = S.merge_silver(state, batch)
-        merged.write.parquet(f"{work}/v{i}")
-        state = spark.read.parquet(f"{work}/v{i}")
-        if i > 0:
-            remove_own_folder(spark, f"{work}/v{i - 1}")
-    return S.silver_from_state(state)
+    cuts = bronze.select(F.unix_micros("processed_at").alias("t")).approxQuantile("t", [1 / 3, 2 / 3], 0.01)
+    state = S.SilverState(spark, new_work_dir(spark, "silver-state"))
+    stamp, bounds = F.col("processed_at"), [F.timestamp_micros(F.lit(int(t))) for t in cuts]
+    unstamped = stamp.isNull()
+    batches = [unstamped | (stamp <= bounds[0]), (stamp > bounds[0]) & (stamp <= bounds[1]), stamp > bounds[1]] if bounds else [F.lit(True)]
+    for batch in batches:
+        state.merge(bronze.where(batch), scores, None, run_time())
+    rows = state.rows()
+    return TB.empty_frame(spark, SILVER) if rows is None else S.silver_from_state(rows)
 
 
 # ------------------------------------------------------------- time parts

@@ -17,6 +17,8 @@ from commentlens.schemas import MESSAGE_FIELDS
 from commentlens.sources.log import decode_messages, encode_message
 from commentlens.sources.pages import flatten_threads
 
+# Messages at the start of the log among which an audit first looks for readable ones.
+AUDIT_ROWS = 1000
 # Default earliest publication time of a "recent" video.
 DEFAULT_CUTOFF = "2026-01-01T00:00:00Z"
 
@@ -32,7 +34,13 @@ def latest_page_copies(pages: DataFrame) -> DataFrame:
 
 
 def cap_per_video(pages: DataFrame, max_results: int = 100) -> DataFrame:
-    """The first ``max_results`` comments per video across its pages, by page then position."""
+    """The first ``max_results`` comments per video across its pages, by page then position.
+
+    Raises the session's limit for cutting groups before the shuffle to
+    ``max_results`` where it is lower, so a hot video never moves as a whole.
+    """
+    conf, setting = pages.sparkSession.conf, "spark.sql.optimizer.windowGroupLimitThreshold"
+    conf.set(setting, str(max(max_results, int(conf.get(setting)))))
     comments = flatten_threads(latest_page_copies(pages))
     order = Window.partitionBy("video_id").orderBy(F.col("page").asc(), F.col("position").asc())
     ranked = comments.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_results)
@@ -62,14 +70,28 @@ def thread_messages(pages: DataFrame) -> DataFrame:
     return comments.select("comment_id", encode_message({c: F.col(c) for c in MESSAGE_FIELDS}).alias("value"))
 
 
+def log_start(log: DataFrame, rows: int) -> DataFrame:
+    """The first ``rows`` messages by partition and offset, as a filter that the scan can skip data by."""
+    place = ["partition", "offset"]
+    end = log.select(*place).orderBy(*place).offset(rows).limit(1).first()
+    if end is None or None in end:
+        return log
+    before = (F.col("partition") < end[0]) | ((F.col("partition") == end[0]) & (F.col("offset") < end[1]))
+    return log.where(before | F.col("partition").isNull() | F.col("offset").isNull())
+
+
 def log_audit(log: DataFrame, preview_rows: int = 3, preview_chars: int = 60) -> DataFrame:
     """Message count of the log and a preview of its first decodable messages.
 
     Preview: author, ': ', the first ``preview_chars`` characters of the text and
-    '...'; a missing author or text shows as 'None'.
+    '...'; a missing author or text shows as 'None'.  Only the start of the log is
+    decoded, unless it holds too few readable messages.
     """
     total = log.agg(F.count(F.lit(1))).scalar()
-    first = decode_messages(log).orderBy("partition", "offset").limit(preview_rows)
+    start = decode_messages(log_start(log, AUDIT_ROWS))
+    if start.limit(preview_rows).count() < preview_rows:
+        start = decode_messages(log)
+    first = start.orderBy("partition", "offset").limit(preview_rows)
     order = Window.orderBy("partition", "offset")
     preview = F.concat(
         F.coalesce(F.col("author"), F.lit("None")), F.lit(": "),

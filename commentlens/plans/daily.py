@@ -2,7 +2,7 @@
 
 The stored table is written partitioned by publication month (``comment_month``,
 a storage column that readers drop).  An upsert only rewrites the months it
-touches: the merged rows of those months are staged in a fresh folder first (a
+touches, and reads no others: their merged rows are staged in a fresh folder first (a
 table cannot be overwritten while it is being read), then moved in with dynamic
 partition overwrite.  Months rather than days keep the folder count small when
 comments reach back years.  Rerunning with the same inputs and
@@ -15,6 +15,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from commentlens.operators.daily import KEYS, STORED_COLUMNS, as_stored, daily_sentiment, daily_video_stats, has_key, merge_daily, merge_sentiment
 from commentlens.plans.report import StageReport
@@ -59,6 +60,18 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, DAILY)
 
 
+def read_months(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:
+    """The stored daily rows of the months that occur in ``new``; the folders of other months are not read.
+
+    The driver gets the names of the months, which the calendar bounds.
+    """
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], DAILY)
+    months = [row[0] for row in new.select(month_of("comment_date")).distinct().collect()]
+    stored = read_declared(spark, path, StructType([*DAILY.fields, StructField(PARTITION, StringType())]))
+    return stored.where(F.col(PARTITION).isin(months)).drop(PARTITION)
+
+
 def upsert_daily(spark: SparkSession, silver: DataFrame, path: str,
                  as_of: _dt.datetime | str | None = None) -> StageReport:
     """Aggregate silver per video and day and merge it into the table at ``path``.
@@ -69,13 +82,10 @@ def upsert_daily(spark: SparkSession, silver: DataFrame, path: str,
     new = daily_video_stats(silver)
     aside = Observation("null_keys")
     new = materialize(new.observe(aside, F.count_if(~has_key(new)).alias("rows"), F.count(F.lit(1)).alias("groups")))
-    stored = read_daily(spark, path)
-    before = stored.count()
-    merged = merge_daily(stored, new, stamp)
-    touched = new.where(has_key(new)).select(month_of("comment_date").alias(PARTITION)).distinct()
+    before = read_daily(spark, path).count()
+    merged = merge_daily(read_months(spark, path, new.where(has_key(new))), new, stamp)
     staged_path = new_work_dir(spark, "daily-stage")
-    (merged.withColumn(PARTITION, month_of("comment_date")).join(touched, PARTITION, "left_semi")
-     .select(*STORED_COLUMNS).write.parquet(staged_path))
+    merged.select(*STORED_COLUMNS).write.parquet(staged_path)
     _write_dates(spark.read.parquet(staged_path).select(*STORED_COLUMNS), path)
     remove_own_folder(spark, staged_path)
     after = read_daily(spark, path).count()
@@ -110,8 +120,7 @@ def append_daily(spark: SparkSession, new: DataFrame, path: str, as_of: _dt.date
     new = materialize(new)
     nulls = new.where(~has_key(new)).count()
     fresh = as_stored(new.where(has_key(new)), stamp)
-    stored = read_daily(spark, path)
-    clash = fresh.join(stored.select(*KEYS), KEYS, "left_semi")
+    clash = fresh.join(read_months(spark, path, fresh).select(*KEYS), KEYS, "left_semi")
     if not clash.isEmpty():
         raise DailyKeyClash("daily rows already stored for some (video_id, comment_date); nothing written")
     write_by_date(fresh, path, mode="append")

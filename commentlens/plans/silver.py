@@ -117,6 +117,45 @@ def merge_silver(state: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     return keep_preferred(ranked, ["video_id", "author", "text", "raw_published_at", "bronze_processed_at", "raw_fetched_at"])
 
 
+class SilverState:
+    """Incremental silver in a folder, split into ``parts`` by a hash of the comment id.
+
+    A merge reads and writes only the parts that its batch has comments of.  It
+    writes them to a new folder and leaves the older versions alone, so readers
+    are never disturbed and a failed merge changes nothing.  One object, on the
+    driver, keeps the folder of each part; there may be only one writer.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, parts: int = 64) -> None:
+        self.spark, self.folder, self.parts = spark, folder, parts
+        self.newest: dict[int, str] = {}
+        self.merges = 0
+
+    def rows(self, wanted: set[int] | None = None) -> DataFrame | None:
+        """The stored rows, of some parts if given; None if there are none."""
+        held: dict[str, list[int]] = {}
+        for part, path in self.newest.items():
+            if wanted is None or part in wanted:
+                held.setdefault(path, []).append(part)
+        found = None
+        for path, parts in held.items():
+            rows = self.spark.read.parquet(path).where(F.col("part").isin(parts)).drop("part")
+            found = rows if found is None else found.unionByName(rows)
+        return found
+
+    def merge(self, bronze_batch: DataFrame, scores: DataFrame | None, model: ModelFactory | None, as_of: Column) -> set[int]:
+        """Merge a batch of bronze rows; returns the parts that it has rewritten."""
+        part = F.pmod(F.xxhash64("comment_id"), F.lit(self.parts)).cast("int").alias("part")
+        touched = {row.part for row in bronze_batch.select(part).distinct().collect()}
+        if touched:
+            merged = merge_silver(self.rows(touched), silver_state_rows(bronze_batch, scores, model, as_of))
+            path = f"{self.folder}/merge-{self.merges}"
+            merged.select("*", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+            self.newest.update(dict.fromkeys(touched, path))
+            self.merges += 1
+        return touched
+
+
 def silver_from_state(state: DataFrame) -> DataFrame:
     """The silver table held in an incremental state."""
     return silver_columns(state)

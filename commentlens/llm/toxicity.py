@@ -1,10 +1,11 @@
 """Toxicity by the nearest labelled examples.
 
 Texts are compared as TF-IDF vectors over short byte strings ("grams") that tell
-the labels of the examples apart.  The nearest examples by exact cosine come
-from an inverted index whose postings lie in blocks: each block keeps the
-largest weight of each gram, which bounds the cosine of everything in it, so
-blocks that cannot hold a nearer example are skipped.  Votes are weighted by
+the labels of the examples apart; every gram that passes the test is used.  The
+nearest examples by exact cosine come from inverted lists, one per gram, cut
+into blocks of examples: each list keeps its largest weight in each block, which
+bounds the cosine of everything in it, so blocks that cannot hold a nearer
+example are skipped.  Votes are weighted by
 cosine and by how common each label is, which makes the score a probability.
 """
 
@@ -12,7 +13,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import InitVar, dataclass, field
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -47,28 +49,48 @@ def listed_grams(text: bytes, listed: np.ndarray) -> np.ndarray:
     return found[listed[bucket(found)]]
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The whole numbers from each start to before its end, after the position of the range that each is from."""
+    sizes = ends - starts
+    owner = np.repeat(np.arange(len(starts)), sizes)
+    return owner, np.arange(len(owner)) + (starts - np.cumsum(sizes) + sizes)[owner]
+
+
 @dataclass
 class Neighbours:
-    """Labelled examples and their block-max inverted index."""
+    """Labelled examples and their block-max inverted lists."""
 
     chosen: np.ndarray  # the telling grams, in the order of the vectors' positions
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     share: float  # of label 1 among all labelled rows
-    weights: np.ndarray  # examples by grams, unit length
+    vectors: InitVar[list[tuple[np.ndarray, np.ndarray]]]  # positions and weights of each example's grams, unit length
     votes: np.ndarray
     nearest: int = 25
     block: int = 64
-    bounds: np.ndarray = field(init=False)
     listed: np.ndarray = field(init=False)
+    places: np.ndarray = field(init=False)  # the example of each posting; postings lie by gram, then by example
+    weights: np.ndarray = field(init=False)  # of each posting
+    runs: np.ndarray = field(init=False)  # where the postings of one gram in one block begin, and the end of all
+    blocks: np.ndarray = field(init=False)  # the block of each run
+    bounds: np.ndarray = field(init=False)  # the largest weight of each run
+    lists: np.ndarray = field(init=False)  # the first run of each gram, and the end of all
     seen: dict = field(init=False, default_factory=dict)
 
-    def __post_init__(self) -> None:
+    def __post_init__(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         self.listed = np.zeros(1 << HASH_BITS, bool)
         self.listed[bucket(self.chosen)] = True
-        starts = np.arange(0, len(self.weights), self.block)
-        self.bounds = np.maximum.reduceat(self.weights, starts, axis=0).T.copy() if len(starts) else np.zeros((len(self.idf), 0))
+        at = np.concatenate([np.zeros(0, np.int64), *(at for at, _ in vectors)])
+        order = np.argsort(at, kind="stable")
+        at = at[order]
+        self.places = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])[order]
+        self.weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])[order]
+        blocks = self.places // self.block
+        starts = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0))
+        self.runs, self.blocks = np.append(starts, len(at)), blocks[starts]
+        self.bounds = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        self.lists = np.searchsorted(at[starts], np.arange(len(self.chosen) + 1))
 
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Positions and weights of a text's telling grams."""
@@ -82,25 +104,30 @@ class Neighbours:
 
     def search(self, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and positions of the nearest examples, nearest first, ties by position."""
-        bounds = weights @ self.bounds[at]
-        found, places, least = np.zeros(0), np.zeros(0, np.int64), 0.0
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(found) == self.nearest and bounds[b] < least - 1e-9:
-                break
-            start = b * self.block
-            cosines = self.weights[start:start + self.block, at] @ weights
-            found = np.concatenate((found, cosines))
-            places = np.concatenate((places, np.arange(start, start + len(cosines))))
+        gram, runs = ranges(self.lists[at], self.lists[at + 1])
+        blocks = self.blocks[runs]
+        bounds = np.bincount(blocks, self.bounds[runs] * weights[gram])
+        left = np.argsort(-bounds, kind="stable")
+        left = left[bounds[left] > 0]
+        found, places, together = np.zeros(0), np.zeros(0, np.int64), 4
+        while len(left):
+            # The blocks with the highest bounds first, twice as many each time.
+            here = np.isin(blocks, left[:together])
+            run, spots = ranges(self.runs[runs[here]], self.runs[runs[here] + 1])
+            cosines = np.bincount(self.places[spots], self.weights[spots] * weights[gram[here]][run])
+            near = np.flatnonzero(cosines)
+            found, places = np.concatenate((found, cosines[near])), np.concatenate((places, near))
             order = np.lexsort((places, -found.round(9)))[:self.nearest]
             found, places = found[order], places[order]
-            least = found[-1]
-        near = found > 0
-        return found[near], places[near]
+            left, together = left[together:], 2 * together
+            if len(found) == self.nearest:
+                left = left[bounds[left] >= found[-1] - 1e-9]
+        return found, places
 
     def score(self, text: bytes) -> tuple[float, list[int]]:
         """Probability of label 1, and the ids of the three nearest examples as evidence."""
         at, weights = self.vector(text)
-        key = (at.tobytes(), weights.round(6).tobytes())
+        key = blake2b(at.tobytes() + weights.round(6).tobytes(), digest_size=16).digest()
         if key not in self.seen:
             if len(self.seen) > 50_000:
                 self.seen.clear()
@@ -112,8 +139,8 @@ class Neighbours:
         return self.seen[key]
 
 
-def telling(counts: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
-    """The grams whose presence tells label 1 from label 0 best, by the log-likelihood ratio.
+def telling(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the presence of each gram tells label 1 from label 0, by the log-likelihood ratio.
 
     ``counts`` holds, per label, the number of examples with each gram.
     """
@@ -122,43 +149,48 @@ def telling(counts: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
     missing, lacking = sizes[:, None] - counts, (rows - total) * (sizes / rows)[:, None]
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * sum(np.nan_to_num(a * np.log(a / b)).sum(axis=0) for a, b in ((counts, expected), (missing, lacking)))
-    ratio[(counts[1] / max(sizes[1], 1) <= 4 * counts[0] / max(sizes[0], 1)) | (total < 4)] = 0
-    best = np.argsort(-ratio, kind="stable")[:most]
-    return best[ratio[best] > 20]
+    return (counts[1] / max(sizes[1], 1) > 4 * counts[0] / max(sizes[0], 1)) & (total >= 4) & (ratio > 20)
+
+
+def least_telling(sizes: np.ndarray) -> int:
+    """The number of examples of label 1 that a telling gram is in at least: enough if it is in no other."""
+    alone = np.arange(int(sizes[1]) + 1.0)
+    passes = telling(np.stack([np.zeros(len(alone)), alone]), sizes)
+    return int(passes.argmax()) if passes.any() else len(alone)
 
 
-def fit_examples(ids: list, labels: list[int], texts: list[bytes], share: float, most: int = 512) -> Neighbours:
-    """Choose the telling grams of labelled texts and index the texts over them.
+def fit_examples(ids: list, labels: list[int], texts: list[bytes], share: float) -> Neighbours:
+    """Find all telling grams of labelled texts and index the texts over them.
 
     ``share`` is the part of label 1 among the rows that the examples stand for.
     """
     labels = np.array(labels, np.int64)
     sizes = np.bincount(labels, minlength=2).astype(float)
-    # Count hashes first, then the grams themselves behind the telling hashes: memory stays bounded.
-    counts = np.zeros((2, 1 << HASH_BITS))
+    # Count hashes first, then only the grams whose hashes are common enough: a gram is never in more texts than its hash.
+    hashes = np.zeros(1 << HASH_BITS, np.int64)
     for label, text in zip(labels, texts):
-        counts[label, np.unique(bucket(grams(text)))] += 1
-    listed = np.zeros(1 << HASH_BITS, bool)
-    listed[telling(counts, sizes, 4 * most)] = True
+        if label == 1:
+            hashes[np.unique(bucket(grams(text)))] += 1
+    listed = hashes >= least_telling(sizes)
     present: tuple[Counter, Counter] = Counter(), Counter()
     for label, text in zip(labels, texts):
         present[label].update(np.unique(listed_grams(text, listed)).tolist())
-    named = sorted(present[1])
-    counts = np.array([[present[label][gram] for gram in named] for label in (0, 1)], float)
-    best = np.sort(telling(counts, sizes, most))
-    chosen = np.array([named[i] for i in best], np.uint64)
+    named = np.array(sorted(present[1]), np.uint64)
+    counts = np.array([[present[label][gram] for gram in named.tolist()] for label in (0, 1)], float)
+    best = telling(counts, sizes)
+    chosen = named[best]
     idf = np.log((1 + len(texts)) / (1 + counts[:, best].sum(axis=0))) + 1
     votes = np.where(labels == 1, share, 1 - share) / np.maximum(sizes[labels], 1)
-    model = Neighbours(chosen, idf, np.array(ids), labels, share, np.zeros((len(texts), len(chosen)), np.float32), votes)
-    for row, text in zip(model.weights, texts):
-        at, weights = model.vector(text)
-        row[at] = weights
+    model = Neighbours(chosen, idf, np.array(ids), labels, share, [], votes)
+    vectors = [model.vector(text) for text in texts]
     # Examples without a telling gram are near nothing; they set the score of texts that have none either.
-    empty = ~model.weights.any(axis=1)
+    empty = np.array([not len(at) for at, _ in vectors], bool)
     if empty.any():
-        model.share = float(votes[empty & (labels == 1)].sum() / votes[empty].sum())
-    order = np.lexsort((model.weights.argmax(axis=1) if len(chosen) else labels, empty))[:int((~empty).sum())]
-    return Neighbours(chosen, idf, model.ids[order], labels[order], model.share, model.weights[order], votes[order])
+        share = float(votes[empty & (labels == 1)].sum() / votes[empty].sum())
+    # Examples with the same strongest gram lie together, so that blocks differ in their bounds.
+    strongest = [at[weights.argmax()] if len(at) else len(chosen) for at, weights in vectors]
+    order = np.argsort(strongest, kind="stable")[:int((~empty).sum())]
+    return Neighbours(chosen, idf, model.ids[order], labels[order], share, [vectors[i] for i in order], votes[order])
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",

@@ -47,7 +47,8 @@ def test_nearest_examples_match_brute_force():
     weights = weights[weights.any(axis=1)]
     weights = (weights / np.linalg.norm(weights, axis=1, keepdims=True)).astype(np.float32)
     labels = draw.integers(0, 2, len(weights))
-    index = toxicity.Neighbours(np.arange(30, dtype=np.uint64), np.ones(30), np.arange(len(weights)), labels, 0.5, weights, np.ones(len(weights)))
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in weights]
+    index = toxicity.Neighbours(np.arange(30, dtype=np.uint64), np.ones(30), np.arange(len(weights)), labels, 0.5, vectors, np.ones(len(weights)))
     for _ in range(50):
         at = np.sort(draw.choice(30, 4, replace=False))
         query = draw.random(4)
@@ -58,6 +59,18 @@ def test_nearest_examples_match_brute_force():
         assert np.allclose(found, best) and np.allclose(cosines[places], found)
 
 
+def test_every_telling_gram_counts():
+    # Made-up words: each stands in 20 texts of label 1 and in none of label 0.
+    words = [f"{i * 7919 % 1000003:06d}x{i}" for i in range(200)]
+    texts = [word.encode() for word in words for _ in range(20)]
+    plain = [f"plain {i}".encode() for i in range(len(texts))]
+    labels = [1] * len(texts) + [0] * len(plain)
+    model = toxicity.fit_examples(list(range(len(labels))), labels, texts + plain, 0.5)
+    assert len(model.chosen) > 512
+    assert all(model.score(word.encode())[0] > 0.9 for word in words)
+    assert model.score(b"plain 7")[0] < 0.5
+
+
 def test_scores_do_not_depend_on_partitions(spark, small):
     docs, labels = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("documents", "labels"))
     for module in (toxicity, quality):

@@ -79,15 +79,17 @@ def search(vectors: DataFrame, is_query: Column, count: int = 5, key: str = "vec
 
     Returns ``query_id``, ``rank`` from 1, ``key`` and ``score`` (the cosine in
     double precision), ties to the smaller key.  Rows with a null key and
-    vectors without a direction (see ``usable``) take no part.  Keys are whole
-    numbers; rows that share one are never each other's neighbours.
+    vectors without a direction (see ``usable``) take no part.  Nor do vectors of
+    another length than the commonest one (the shortest of equally common ones):
+    they get no neighbours and are nobody's.  Keys are whole numbers; rows that
+    share one are never each other's neighbours.
 
     Vectors are indexed in blocks, and each block of queries visits each block
     of vectors, so no task grows with the data.
     """
     source = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     source = source.where("id is not null and vector is not null")
-    sizes = source.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
+    sizes = source.agg(F.count("*"), F.count_if("asks"), F.mode(F.expr("nullif(size(vector), 0)"), True)).first()
     blocks, batches, width = -(-sizes[0] // BLOCK) or 1, -(-sizes[1] // QUERIES) or 1, sizes[2] or 0
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     indexed = source.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), every(batches).alias("batch"))

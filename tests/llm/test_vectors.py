@@ -77,3 +77,9 @@ def test_few_and_no_vectors(spark):
     assert {r["vec_id"]: r["component_id"] for r in pivots.near_vectors(few).collect()} == {0: 0, 1: 0, 2: 2}
     none = few.where("false")
     assert neighbours.search(none, F.col("vec_id") == 0).count() == pivots.near_vectors(none).count() == 0
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    few = [(0, [1.0, 0.0], 1, ""), (1, [1.0, 0.1], 1, ""), (2, [0.0, 1.0], 1, ""), (3, [1.0] * 5, 1, ""), (4, [1.0], 1, "")]
+    found = neighbours.search(spark.createDataFrame(few, SCHEMA), F.col("vec_id").isin(0, 3)).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found] == [(0, 1, 1), (0, 2, 2)]

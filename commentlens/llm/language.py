@@ -20,8 +20,6 @@ from commentlens.llm.common import as_bytes, labelled_sample, sample_texts
 
 #: Bytes in a window.
 WINDOW = 256
-#: Windows taken from each labelled text to learn from.
-WINDOWS_EACH = 4
 #: What a text without letters gets.
 NO_LANGUAGE = "und"
 WIDTHS = (2, 3, 4)
@@ -123,13 +121,21 @@ def has_letter(text: str) -> bool:
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
-        examples: int = 4000) -> ByteNetwork | None:
+        examples: int = 4000, windows_each: int = 4) -> ByteNetwork | None:
     """Train on windows of at most ``examples`` labelled texts, spread evenly over the languages.
 
+    ``windows_each`` is the number of windows, spread over the text, that are
+    taken from each text when there are ``examples`` of them.  Every language has
+    an equal share of all those windows, so the texts of a language with few of
+    them give more each, up to the whole text.
+
     ``labels`` holds the rows to learn from; null labels are left out.  Returns
     None if no labelled text has a letter.
     """
-    texts = sample_texts(docs, labelled_sample(labels, key, label, examples), key, text)
+    sample = labelled_sample(labels, key, label, examples)
+    sizes = {str(row[0]): row[1] for row in sample.groupBy("label").count().collect()}
+    wanted = {name: max(windows_each, examples * windows_each // (len(sizes) * size)) for name, size in sizes.items()}
+    texts = sample_texts(docs, sample, key, text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +143,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
             for name, given, content in zip(batch["key"].to_pylist(), batch["label"].to_pylist(), batch["text"].to_pylist()):
                 if has_letter(content):
                     whole = windows(content.encode())
-                    spots = np.unique(np.linspace(0, len(whole) // WINDOW - 1, WINDOWS_EACH).astype(int))
+                    spots = np.unique(np.linspace(0, len(whole) // WINDOW - 1, wanted[str(given)]).astype(int))
                     found += [(str(name), str(given), whole[s * WINDOW:(s + 1) * WINDOW]) for s in spots]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),

@@ -59,6 +59,17 @@ def test_nearest_examples_match_brute_force():
         assert np.allclose(found, best) and np.allclose(cosines[places], found)
 
 
+def test_few_long_texts_are_learned_from_as_a_whole(spark):
+    # Made-up texts of 2,000 windows that differ everywhere but in four windows spread over them.
+    texts = [[word * 64] * 2000 for word in ("zuz ", "qiq ")]
+    for text in texts:
+        for place in (0, 666, 1332, 1999):
+            text[place] = "same" * 64
+    docs = spark.createDataFrame([(i, "".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    network = language.fit(docs, spark.createDataFrame([(0, "z"), (1, "q")], "doc_id long, lang string"))
+    assert [name for name, _ in network.predict([b"zuz " * 64, b"qiq " * 64])] == ["z", "q"]
+
+
 def test_every_telling_gram_counts():
     # Made-up words: each stands in 20 texts of label 1 and in none of label 0.
     words = [f"{i * 7919 % 1000003:06d}x{i}" for i in range(200)]

@@ -39,10 +39,19 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
+    """One row of each group that shares four fifths of its five-word shingles: the one with the smallest id.
+
+    Ids may be null or repeated, so rows are told apart by a number of their own.
+    It is stored with them, since a second numbering could differ.
+    """
     ready(spark)
-    extra = minmax.near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    path = new_work_dir(spark, "numbered")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = minmax.near_duplicates(rows, words=5, percent=80, key="row").select("row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("row")).select("row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

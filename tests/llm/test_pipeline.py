@@ -38,3 +38,16 @@ def test_near_copies_leave_one(spark, small):
     docs = first.drop("doc_id", "text").crossJoin(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select(*first.columns)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, small)
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
+def test_repeated_rows_leave_one(spark, small):
+    # Made-up texts of over 200 bytes.
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(100)) for name in ("red", "green", "blue", "grey"))
+    rows = [(1, a), (1, a), (None, b), (None, b), (3, c), (4, c + " more"), (4, d), (None, None), (None, None)]
+    first = spark.read.parquet(f"{small}/documents.parquet").limit(1)
+    docs = first.drop("doc_id", "text").crossJoin(spark.createDataFrame(rows, "doc_id long, text string")).select(*first.columns)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small)
+    assert sorted((r["text"] or "", r["doc_id"]) for r in kept.collect() if r["text"]) == sorted([(a, 1), (b, None), (c, 3), (d, 4)])
+    assert kept.where("text is null").count() == 2
+    left = corpus_pipeline.cut_repeats(spark, kept.where("text is not null"), small)
+    assert {r["text"] for r in left.collect()} == {a, b, c, d}

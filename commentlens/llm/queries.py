@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import bpe, language, minmax, neighbours, packing, pivots, quality, repeats, toxicity
+from commentlens.llm import bpe, clusters, language, licenses, minmax, neighbours, packing, pivots, quality, repeats, toxicity
 from commentlens.llm.common import fold, table
 
 
@@ -66,3 +66,15 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return neighbours.search(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document."""
+    return licenses.scan(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the embeddings; digest of each one's centroid."""
+    found = clusters.cluster(table(spark, folder, "embeddings"), count=40, rounds=5, width=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))

@@ -32,13 +32,14 @@ from commentlens.plans import daily as DP
 from commentlens.plans import gold as G
 from commentlens.plans import run as R
 from commentlens.plans import silver as S
-from commentlens.schemas import BRONZE, BRONZE_FIELDS, MESSAGE_FIELDS, SILVER
+from commentlens.plans import star_updates as SU
+from commentlens.schemas import BRONZE, BRONZE_FIELDS, DAILY_SENTIMENT, MESSAGE_FIELDS, SILVER
 from commentlens.session import materialize, new_work_dir, prepare, run_time
 from commentlens.sources import pages as P
 from commentlens.sources import tables as TB
 from commentlens.sources.log import decode_messages as decode_of
 from commentlens.sources.log import drop_missing_ids as drop_missing_of
-from commentlens.sources.log import publish, read_log
+from commentlens.sources.log import encode_message, publish, read_log
 from commentlens.streaming import ingest as ST
 
 LOG_TABLE = "comment_log"
@@ -183,6 +184,20 @@ def skip_empty_input(spark: SparkSession, folder: str) -> DataFrame:
     return B.ingest_or_keep(spark, _log(spark, folder), path)
 
 
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Log messages that bronze can't take, each with the reason, stored beside bronze for replay."""
+    _spark(spark)
+    path = new_work_dir(spark, "sorted-log")
+    B.sort_messages(spark, _log(spark, folder), path)
+    return B.rejected_messages(spark, path)
+
+
+def log_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of log offsets per partition, with the number of offsets missing before each."""
+    _spark(spark)
+    return feeds.log_runs(_log(spark, folder))
+
+
 def stamp_processed(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows with the run's processing time replacing their stamp."""
     _spark(spark)
@@ -292,22 +307,34 @@ def score_with_model(spark: SparkSession, folder: str) -> DataFrame:
     return silver.select("comment_id", "text_cleaned", "emotion_label", "emotion_score", "sentiment_label")
 
 
-def silver_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver built by merging bronze in three batches cut by processing time."""
-    _spark(spark)
-    bronze = _bronze(spark, folder)
-    scores = _scores(spark, folder)
+def _batches(bronze: DataFrame) -> list[DataFrame]:
+    """Bronze in three batches cut by processing time, as it would arrive."""
     cuts = bronze.select(F.unix_micros("processed_at").alias("t")).approxQuantile("t", [1 / 3, 2 / 3], 0.01)
-    state = S.SilverState(spark, new_work_dir(spark, "silver-state"))
     stamp, bounds = F.col("processed_at"), [F.timestamp_micros(F.lit(int(t))) for t in cuts]
-    unstamped = stamp.isNull()
-    batches = [unstamped | (stamp <= bounds[0]), (stamp > bounds[0]) & (stamp <= bounds[1]), stamp > bounds[1]] if bounds else [F.lit(True)]
-    for batch in batches:
-        state.merge(bronze.where(batch), scores, None, run_time())
-    rows = state.rows()
+    if not bounds:
+        return [bronze]
+    return [bronze.where(c) for c in (stamp.isNull() | (stamp <= bounds[0]), (stamp > bounds[0]) & (stamp <= bounds[1]), stamp > bounds[1])]
+
+
+def silver_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver built by merging bronze in three batches, each picked up from what is stored."""
+    _spark(spark)
+    path, scores = new_work_dir(spark, "silver-state"), _scores(spark, folder)
+    for batch in _batches(_bronze(spark, folder)):
+        S.SilverState(spark, path).merge(batch, scores, None, run_time())
+    rows = S.SilverState(spark, path).rows()
     return TB.empty_frame(spark, SILVER) if rows is None else S.silver_from_state(rows)
 
 
+def gold_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The star schema kept current over three batches of bronze; its fact with the video and author that its keys name."""
+    _spark(spark)
+    path, scores = new_work_dir(spark, "star-state"), _scores(spark, folder)
+    for batch in _batches(_bronze(spark, folder)):
+        SU.StarState(spark, path).merge(batch, scores, None, run_time())
+    return star.named_fact(SU.StarState(spark, path).star())
+
+
 # ------------------------------------------------------------- time parts
 
 def comment_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,7 +431,7 @@ def daily_sentiment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "daily-sentiment")
     stored = TB.read_table(spark, folder, DAILY_SENTIMENT_TABLE)
     DP.upsert_sentiment(spark, _silver(spark, folder), stored, path)
-    return spark.read.parquet(path).select(*D.SENTIMENT_COLUMNS, "created_at")
+    return TB.read_declared(spark, path, DAILY_SENTIMENT)
 
 
 def video_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -532,14 +559,29 @@ def rename_author(spark: SparkSession, folder: str) -> DataFrame:
         "author_sk", "author")
 
 
-def load_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Store silver and gold, then load them for reporting; returns silver's id and text."""
+def _stored_warehouse(spark: SparkSession, folder: str) -> str:
+    """A new warehouse folder with silver and the star schema of the input tables."""
     _spark(spark)
     warehouse = new_work_dir(spark, "warehouse")
     S.silver_build(spark, _bronze(spark, folder), TB.warehouse_path(warehouse, "silver_comments"),
                    scores=_scores(spark, folder))
     G.gold_build(spark, TB.read_warehouse(spark, warehouse, "silver_comments"), warehouse)
-    return TB.load_star(spark, warehouse)["silver_text"]
+    return warehouse
+
+
+def load_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Store silver and gold, then load them for reporting; returns silver's id and text."""
+    return TB.load_star(spark, _stored_warehouse(spark, folder))["silver_text"]
+
+
+def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every number of the report from the stored star schema; the most confident comments are stored beside them."""
+    gold = TB.load_star(spark, _stored_warehouse(spark, folder))
+    work = new_work_dir(spark, "report")
+    frame = star.denormalize_star(gold, gold["silver_text"], ["comment_id", "text_cleaned", "sentiment_label", "confidence", "like_count"])
+    reports.confident_sample(frame).write.parquet(f"{work}/confident_sample")
+    reports.report_numbers(gold).write.parquet(f"{work}/numbers")
+    return spark.read.parquet(f"{work}/numbers")
 
 
 def full_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -549,8 +591,7 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
     stored = D.as_stored(TB.read_table(spark, folder, DAILY_TABLE))
     DP.write_by_date(stored, TB.warehouse_path(warehouse, "daily_video_stats"))
     result = R.full_run(spark, warehouse, log=_log(spark, folder), scores=_scores(spark, folder))
-    if result.status != "completed":
-        raise RuntimeError(f"step {result.failed_step} failed: {result.error}")
+    R.record_run(spark, result, warehouse)
     return R.table_counts(spark, warehouse)
 
 
@@ -680,6 +721,17 @@ def cap_per_video(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.cap_per_video(TB.read_table(spark, folder, THREADS_TABLE))
 
 
+def collect_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """One collection round: each search's recent videos with their first comments, published as messages."""
+    _spark(spark)
+    hits = P.flatten_videos(TB.read_table(spark, folder, SEARCHES_TABLE))
+    path = new_work_dir(spark, "collected")
+    feeds.collect_comments(hits, TB.read_table(spark, folder, THREADS_TABLE)).write.parquet(f"{path}/comments")
+    comments = spark.read.parquet(f"{path}/comments")
+    publish(comments.select(encode_message().alias("value")), path=f"{path}/messages")
+    return comments
+
+
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON message per flattened thread comment, published to files and read back."""
     _spark(spark)

@@ -34,7 +34,12 @@ def latest_page_copies(pages: DataFrame) -> DataFrame:
 
 
 def cap_per_video(pages: DataFrame, max_results: int = 100) -> DataFrame:
-    """The first ``max_results`` comments per video across its pages, by page then position.
+    """The first ``max_results`` comments per video across its pages, by page then position."""
+    return first_comments(pages, max_results).drop("fetched_at")
+
+
+def first_comments(pages: DataFrame, max_results: int) -> DataFrame:
+    """The first ``max_results`` comments per video, with the fetch time of their page.
 
     Raises the session's limit for cutting groups before the shuffle to
     ``max_results`` where it is lower, so a hot video never moves as a whole.
@@ -45,7 +50,7 @@ def cap_per_video(pages: DataFrame, max_results: int = 100) -> DataFrame:
     order = Window.partitionBy("video_id").orderBy(F.col("page").asc(), F.col("position").asc())
     ranked = comments.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_results)
     return ranked.select("video_id", F.col("rank").cast("int"), "page", "position", "comment_id", "author", "text",
-                         "published_at", "like_count")
+                         "published_at", "like_count", "fetched_at")
 
 
 def recent_videos(hits: DataFrame, cutoff: str | _dt.datetime = DEFAULT_CUTOFF, max_results: int = 5) -> DataFrame:
@@ -61,6 +66,52 @@ def recent_videos(hits: DataFrame, cutoff: str | _dt.datetime = DEFAULT_CUTOFF,
                          "published_ts")
 
 
+# Hits of one video that are paired with its comments in one task.
+HITS_TOGETHER = 500
+
+
+def collect_comments(hits: DataFrame, pages: DataFrame, cutoff: str | _dt.datetime = DEFAULT_CUTOFF, max_videos: int = 5,
+                     max_comments: int = 100) -> DataFrame:
+    """One collection round: each search's recent videos, each with its first comments.
+
+    A video that is hit several times yields its comments each time.  One that very
+    many searches find would make one task write all of that, so its hits are dealt into
+    shares of about ``HITS_TOGETHER``, and every share gets the video's few comments.
+    """
+    found = recent_videos(hits, cutoff, max_videos).select("search_id", F.col("rank").alias("video_rank"), "video_id")
+    shares = found.groupBy("video_id").agg(F.ceil(F.count(F.lit(1)) / HITS_TOGETHER).alias("shares"))
+    wanted = pages.join(shares.select("video_id"), "video_id", "left_semi")
+    comments = first_comments(wanted, max_comments).withColumnRenamed("rank", "comment_rank").join(shares, "video_id")
+    dealt = found.join(shares, "video_id").withColumn("share", F.pmod(F.xxhash64("search_id", "video_rank"), F.col("shares"))).drop("shares")
+    copies = comments.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
+    return dealt.join(copies, ["video_id", "share"]).select(
+        "search_id", "video_rank", "comment_rank", "comment_id", "video_id", "author", "text", "published_at", "like_count",
+        format_iso_utc("fetched_at").alias("fetched_at"))
+
+
+def log_runs(log: DataFrame, together: int = 1_000_000) -> DataFrame:
+    """Unbroken runs of offsets per partition, and how many offsets are missing before each.
+
+    Runs are found among ``together`` neighbouring offsets at a time, so a long
+    partition is many tasks; the pieces are then joined where they touch.  Copies of a message count once.
+    """
+    near = Window.partitionBy("partition", F.floor(F.col("offset") / together)).orderBy("offset")
+    pieces = (log.select("partition", "offset", "timestamp", (F.col("offset") - F.dense_rank().over(near)).alias("run"),
+                         F.floor(F.col("offset") / together).alias("part"))
+              .groupBy("partition", "part", "run")
+              .agg(F.min("offset").alias("low"), F.max("offset").alias("high"), F.min_by("timestamp", "offset").alias("first_time"),
+                   F.max_by("timestamp", "offset").alias("last_time")))
+    order = Window.partitionBy("partition").orderBy("low")
+    missing = F.coalesce(F.col("low") - F.lag("high").over(order) - 1, F.lit(-1))
+    runs = pieces.withColumn("missing", missing).withColumn("run", F.sum((F.col("missing") != 0).cast("int")).over(order))
+    return runs.groupBy("partition", "run").agg(
+        F.min("low").alias("first_offset"), F.max("high").alias("last_offset"),
+        F.greatest(F.min_by("missing", "low"), F.lit(0)).cast("long").alias("missing_before"),
+        F.min_by("first_time", "low").alias("first_time"), F.max_by("last_time", "low").alias("last_time"),
+    ).select("partition", "first_offset", "last_offset", (F.col("last_offset") - F.col("first_offset") + 1).alias("messages"),
+             "missing_before", "first_time", "last_time")
+
+
 def thread_messages(pages: DataFrame) -> DataFrame:
     """The feed's messages for stored thread pages: one JSON value per comment.
 
@@ -134,3 +185,20 @@ WHERE rank <= 100
 
 
 CAP_PER_VIDEO_SQL = _cap_per_video_sql()
+
+
+# Equivalent SQL (DuckDB): every recent hit with the first comments of its video.
+def _collect_comments_sql() -> str:
+    fetched = """strftime(p.fetched, '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(p.fetched) % 1000000 <> 0
+               THEN '.' || lpad(CAST(epoch_us(p.fetched) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || 'Z'"""
+    return f"""
+SELECT v.search_id, v.rank AS video_rank, c.rank AS comment_rank, c.comment_id, c.video_id, c.author, c.text,
+       c.published_at, c.like_count, {fetched} AS fetched_at
+FROM ({RECENT_VIDEOS_SQL}) v JOIN ({CAP_PER_VIDEO_SQL}) c ON c.video_id = v.video_id
+JOIN (SELECT video_id, page, max(timezone('UTC', fetched_at)) AS fetched FROM thread_pages GROUP BY video_id, page) p
+  ON p.video_id = c.video_id AND p.page = c.page
+"""
+
+
+COLLECT_COMMENTS_SQL = _collect_comments_sql()

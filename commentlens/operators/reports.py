@@ -6,11 +6,14 @@ over at most one row per label, so nothing unbounded is ever ordered in one task
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.labels import capitalize
 from commentlens.functions.numbers import percent, percent_text
+from commentlens.session import materialize
 
 # Report settings: the high-confidence threshold, histogram bins over [0, 1],
 # and the dominant emotion shown when there is none.
@@ -115,6 +118,61 @@ def confidence_stats(frame: DataFrame) -> DataFrame:
     )
 
 
+def report_numbers(star: dict[str, DataFrame]) -> DataFrame:
+    """Every number of the report, one row each: ``section``, ``label``, ``sublabel``, ``value``.
+
+    A section's numbers are those of the function it is named after.  The fact
+    is read once: it is counted per video key and combination of labels, hour and confidence bin
+    before the videos are looked up, and the sections' groups are grouping sets over those counts.
+    """
+    score = F.col("confidence").cast("double")
+    place = F.when(score.isNotNull(), F.least(F.floor(score * HISTOGRAM_BINS), F.lit(HISTOGRAM_BINS - 1)))
+    cells = (star["fact_sentiment"]
+             .groupBy("video_sk", "sentiment_label", "emotion_label", F.hour(F.timestamp_micros("time_sk")).alias("hour"),
+                      place.alias("bin"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count("confidence").alias("scored"), F.sum(score).alias("total"), F.min(score).alias("min"),
+                  F.max(score).alias("max"))
+             .join(star["dim_video"].select("video_sk", "video_id"), "video_sk", "left"))
+    sentiment, emotion = "sentiment_label", "emotion_label"
+    sets = {"sentiment": [sentiment], "emotion": [emotion], "hour": ["hour", sentiment], "video": ["video_id", emotion], "bin": [sentiment, "bin"]}
+    columns = [sentiment, emotion, "hour", "video_id", "bin"]
+    grouped = materialize(cells.groupingSets([[F.col(c) for c in columns_of] for columns_of in sets.values()], *columns).agg(
+        F.grouping_id().alias("grouping"), F.sum("n").alias("n"), (F.sum("total") / F.nullif(F.sum("scored"), F.lit(0))).alias("mean"),
+        F.min("min").alias("min"), F.max("max").alias("max")))
+
+    def of(name: str) -> DataFrame:
+        """The groups of one set; its columns are those whose bit is not set."""
+        number = sum(1 << i for i, c in enumerate(reversed(columns)) if c not in sets[name])
+        return grouped.where(F.col("grouping") == number)
+
+    def section(name: str, rows: DataFrame, label, sublabel, value) -> DataFrame:
+        text = [F.lit(None).cast("string") if c is None else c.cast("string") for c in (label, sublabel)]
+        return rows.select(F.lit(name).alias("section"), text[0].alias("label"), text[1].alias("sublabel"), value.cast("double").alias("value"))
+
+    def counts(name: str, key: str, label: str, sublabel: str | None = None) -> DataFrame:
+        rows = of(key).where(" and ".join(f"{c} is not null" for c in sets[key]))
+        return section(name, rows, F.col(label), sublabel and F.col(sublabel), F.col("n"))
+
+    tiles = of("sentiment").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), *[
+        F.coalesce(F.sum(F.when(F.col(sentiment) == side, F.col("n"))), F.lit(0)).alias(side) for side in ("positive", "negative")])
+    shares = tiles.select(F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.lit(kind).alias("kind"), value.cast("double").alias("value"))
+        for side in ("positive", "negative") for kind, value in (("count", F.col(side)), ("pct", percent(side, "all")))])))
+    top = of("emotion").where(F.col(emotion).isNotNull()).agg(F.min(F.struct((-F.col("n")).alias("less"), emotion))[emotion].alias("top"))
+    spread = of("sentiment").where(F.col(sentiment).isNotNull()).select(sentiment, F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in ("mean", "min", "max")])))
+    return reduce(DataFrame.unionByName, [
+        section("total_comments", tiles, None, None, F.col("all")),
+        section("sentiment_share", shares, F.col("side"), F.col("kind"), F.col("value")),
+        section("dominant_emotion", top, F.coalesce("top", F.lit(NO_EMOTION)), None, F.lit(None)),
+        counts("emotion_distribution", "emotion", emotion),
+        counts("sentiment_by_hour", "hour", "hour", sentiment),
+        counts("emotion_by_video", "video", "video_id", emotion),
+        counts("confidence_histogram", "bin", sentiment, "bin"),
+        section("confidence_stats", spread, F.col(sentiment), F.col("kind"), F.col("value")),
+    ])
+
+
 def high_confidence(frame: DataFrame, threshold: float = HIGH_CONFIDENCE) -> DataFrame:
     """Rows whose confidence is strictly above the threshold."""
     return frame.where(F.col("confidence") > F.lit(threshold)).select(
@@ -198,3 +256,21 @@ WHERE emotion_label IS NOT NULL""",
 DISPLAY_SQL = _display_sql()
 REPORT_TILES_SQL = DISPLAY_SQL["report_tiles"]
 DISPLAY_LABELS_SQL = DISPLAY_SQL["display_labels"]
+
+
+# Equivalent SQL (DuckDB): every number of the report, each section from the statement above that it is named after.
+REPORT_NUMBERS_SQL = f"""
+SELECT 'total_comments' AS section, NULL AS label, NULL AS sublabel, CAST(total_comments AS DOUBLE) AS value FROM ({TOTAL_COMMENTS_SQL}) t
+UNION ALL SELECT 'sentiment_share', 'positive', 'count', positive_count FROM ({SENTIMENT_SHARE_SQL}) s
+UNION ALL SELECT 'sentiment_share', 'negative', 'count', negative_count FROM ({SENTIMENT_SHARE_SQL}) s
+UNION ALL SELECT 'sentiment_share', 'positive', 'pct', positive_pct FROM ({SENTIMENT_SHARE_SQL}) s
+UNION ALL SELECT 'sentiment_share', 'negative', 'pct', negative_pct FROM ({SENTIMENT_SHARE_SQL}) s
+UNION ALL SELECT 'dominant_emotion', dominant_emotion, NULL, NULL FROM ({DOMINANT_EMOTION_SQL}) d
+UNION ALL SELECT 'emotion_distribution', emotion, NULL, count FROM ({EMOTION_DISTRIBUTION_SQL}) e
+UNION ALL SELECT 'sentiment_by_hour', CAST(hour AS VARCHAR), sentiment_label, count FROM ({SENTIMENT_BY_HOUR_SQL}) h
+UNION ALL SELECT 'emotion_by_video', video_id, emotion_label, count FROM ({EMOTION_BY_VIDEO_SQL}) v
+UNION ALL SELECT 'confidence_histogram', sentiment_label, CAST(bin AS VARCHAR), count FROM ({CONFIDENCE_HISTOGRAM_SQL}) b
+UNION ALL SELECT 'confidence_stats', sentiment_label, 'mean', mean_confidence FROM ({CONFIDENCE_STATS_SQL}) m
+UNION ALL SELECT 'confidence_stats', sentiment_label, 'min', min_confidence FROM ({CONFIDENCE_STATS_SQL}) m
+UNION ALL SELECT 'confidence_stats', sentiment_label, 'max', max_confidence FROM ({CONFIDENCE_STATS_SQL}) m
+"""

@@ -50,7 +50,11 @@ def video_order() -> list:
 def dim_video(silver: DataFrame) -> DataFrame:
     """One row per distinct video id (null included) with placeholder descriptions."""
     videos = silver.select("video_id").distinct()
-    numbered = number_rows(videos, video_order(), "video_sk")
+    return describe_videos(number_rows(videos, video_order(), "video_sk"))
+
+
+def describe_videos(numbered: DataFrame) -> DataFrame:
+    """Rows of the video dimension for numbered video ids."""
     return numbered.select(
         "video_sk", "video_id",
         F.lit(UNKNOWN).alias("title"), F.lit(UNKNOWN).alias("channel"), F.lit(DEFAULT_CATEGORY).alias("category"),
@@ -127,6 +131,13 @@ def build_star(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def named_fact(star: dict[str, DataFrame]) -> DataFrame:
+    """The fact with the video id and author name that its keys stand for."""
+    videos, authors = star["dim_video"].select("video_sk", "video_id"), star["dim_author"].select("author_sk", "author_name")
+    named = star["fact_sentiment"].join(videos, "video_sk", "left").join(authors, "author_sk", "left")
+    return named.select(*FACT_COLUMNS[:5], "video_id", "author_name", *FACT_COLUMNS[5:])
+
+
 def dimension_order(silver: DataFrame) -> DataFrame:
     """Rank from 1 of each dimension member in its table's order."""
     times = silver.select(F.col("published_at").alias("time_value")).where(F.col("time_value").isNotNull()).distinct()

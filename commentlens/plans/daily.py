@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from commentlens.operators.daily import KEYS, STORED_COLUMNS, as_stored, daily_sentiment, daily_video_stats, has_key, merge_daily, merge_sentiment
 from commentlens.plans.report import StageReport
-from commentlens.schemas import DAILY
+from commentlens.schemas import DAILY, DAILY_SENTIMENT
 from commentlens.session import materialize, new_work_dir, remove_own_folder, run_time
 from commentlens.sources.tables import read_declared, table_exists
 
@@ -101,14 +101,11 @@ def upsert_sentiment(spark: SparkSession, silver: DataFrame, stored: DataFrame,
 
     Groups with a null video or date are set aside and counted.
     """
-    before, aside, after = Observation("daily_input"), Observation("null_keys"), Observation("daily_output")
-    rows = F.count(F.lit(1)).alias("rows")
-    new = daily_sentiment(silver)
-    new = materialize(new.observe(aside, F.count_if(~has_key(new)).alias("rows")))
-    merged = merge_sentiment(stored.observe(before, rows), new, run_time(as_of))
-    write_by_date(merged.observe(after, rows), path)
+    new = materialize(daily_sentiment(silver))
+    write_by_date(merge_sentiment(stored, new, run_time(as_of)), path)
+    written = spark.read.schema(DAILY_SENTIMENT).parquet(path)
     return StageReport("daily_sentiment", written=True, counts={
-        "daily_input": before.get["rows"], "daily_output": after.get["rows"], "null_key_groups": aside.get["rows"]})
+        "daily_input": stored.count(), "daily_output": written.count(), "null_key_groups": new.where(~has_key(new)).count()})
 
 
 def append_daily(spark: SparkSession, new: DataFrame, path: str, as_of: _dt.datetime | str | None = None) -> StageReport:

@@ -8,6 +8,7 @@ the run.  Unknown step names are rejected before anything runs.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from commentlens.plans.silver import silver_build
 from commentlens.schemas import WAREHOUSE_TABLES
 from commentlens.sources.tables import ensure_tables, parquet_scan, read_warehouse, table_exists, warehouse_path
 
+# One row for each step of each run.
+RUN_LOG = ("run_id string, ended_at timestamp, run_status string, position int, step string, status string, "
+           "message string, row_counts map<string, long>")
 STEPS = ("setup", "bronze", "silver", "gold", "daily")
 
 
@@ -76,6 +80,18 @@ def full_run(spark: SparkSession, warehouse: str, *, log: DataFrame, scores: Dat
     return result
 
 
+def record_run(spark: SparkSession, result: RunResult, warehouse: str) -> None:
+    """Add the run to the warehouse's table ``runs``: its status, and one row for each step with what it said."""
+    done = {report.stage: report for report in result.reports}
+    ended = _dt.datetime.now(_dt.timezone.utc)
+    run = uuid.uuid4().hex
+    rows = [(run, ended, result.status, number, step,
+             "failed" if step == result.failed_step else "completed" if step in done else "not run",
+             result.error if step == result.failed_step else done[step].message if step in done else None,
+             done[step].counts if step in done else None) for number, step in enumerate(result.steps)]
+    spark.createDataFrame(rows, RUN_LOG).coalesce(1).write.mode("append").parquet(warehouse_path(warehouse, "runs"))
+
+
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Row count of each data table of the warehouse; 0 for a table never produced."""
     frames = []

@@ -21,7 +21,8 @@ from commentlens.operators.scoring import ModelFactory, attach_scores, scoring_u
 from commentlens.plans.report import StageReport
 from commentlens.schemas import SILVER_FIELDS
 from commentlens.session import run_time
-from commentlens.sources.tables import parquet_sink
+from commentlens.sources.merges import MergedTables
+from commentlens.sources.tables import is_empty, parquet_sink
 
 # Language tag of every silver comment; nothing is detected.
 LANGUAGE = "en"
@@ -110,50 +111,35 @@ def silver_state_rows(bronze_batch: DataFrame, scores: DataFrame | None, model:
     return silver.select(*silver_columns(silver).columns, *STATE_EXTRA)
 
 
-def merge_silver(state: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """Merge a batch's state rows into the stored state, keeping the preferred fetch per id."""
-    both = batch_rows if state is None else state.unionByName(batch_rows)
-    ranked = both.withColumn("fetched_micros", F.unix_micros("fetched_at"))
-    return keep_preferred(ranked, ["video_id", "author", "text", "raw_published_at", "bronze_processed_at", "raw_fetched_at"])
+def keep_preferred_rows(state: DataFrame) -> DataFrame:
+    """The preferred fetch of every comment id among state rows."""
+    ranked = state.withColumn("fetched_micros", F.unix_micros("fetched_at"))
+    ties = ["video_id", "author", "text", "raw_published_at", "bronze_processed_at", "raw_fetched_at"]
+    return keep_preferred(ranked, ties).select(*state.columns)
 
 
 class SilverState:
-    """Incremental silver in a folder, split into ``parts`` by a hash of the comment id.
+    """Silver that follows bronze by merges, kept in a folder (see ``sources.merges``).
 
-    A merge reads and writes only the parts that its batch has comments of.  It
-    writes them to a new folder and leaves the older versions alone, so readers
-    are never disturbed and a failed merge changes nothing.  One object, on the
-    driver, keeps the folder of each part; there may be only one writer.
+    A merge writes one row for each comment of its batch and reads nothing that
+    is stored.  Any session can go on from the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, parts: int = 64) -> None:
-        self.spark, self.folder, self.parts = spark, folder, parts
-        self.newest: dict[int, str] = {}
-        self.merges = 0
-
-    def rows(self, wanted: set[int] | None = None) -> DataFrame | None:
-        """The stored rows, of some parts if given; None if there are none."""
-        held: dict[str, list[int]] = {}
-        for part, path in self.newest.items():
-            if wanted is None or part in wanted:
-                held.setdefault(path, []).append(part)
-        found = None
-        for path, parts in held.items():
-            rows = self.spark.read.parquet(path).where(F.col("part").isin(parts)).drop("part")
-            found = rows if found is None else found.unionByName(rows)
-        return found
-
-    def merge(self, bronze_batch: DataFrame, scores: DataFrame | None, model: ModelFactory | None, as_of: Column) -> set[int]:
-        """Merge a batch of bronze rows; returns the parts that it has rewritten."""
-        part = F.pmod(F.xxhash64("comment_id"), F.lit(self.parts)).cast("int").alias("part")
-        touched = {row.part for row in bronze_batch.select(part).distinct().collect()}
-        if touched:
-            merged = merge_silver(self.rows(touched), silver_state_rows(bronze_batch, scores, model, as_of))
-            path = f"{self.folder}/merge-{self.merges}"
-            merged.select("*", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-            self.newest.update(dict.fromkeys(touched, path))
-            self.merges += 1
-        return touched
+    def __init__(self, spark: SparkSession, folder: str, fan: int = 8) -> None:
+        self.merged = MergedTables(spark, folder, {"silver": keep_preferred_rows}, fan)
+
+    def rows(self) -> DataFrame | None:
+        """The stored rows, one per comment id; None before the first merge."""
+        return self.merged.read("silver")
+
+    def merge(self, bronze_batch: DataFrame, scores: DataFrame | None, model: ModelFactory | None, as_of: Column) -> bool:
+        """Merge a batch of bronze rows; an empty one writes nothing.  Returns whether it wrote."""
+        if is_empty(bronze_batch):
+            return False
+        merge = self.merged.begin()
+        self.merged.store(merge, "silver", silver_state_rows(bronze_batch, scores, model, as_of))
+        self.merged.finish(merge)
+        return True
 
 
 def silver_from_state(state: DataFrame) -> DataFrame:

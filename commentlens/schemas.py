@@ -114,6 +114,18 @@ DAILY = _schema(
     ("url_count", LongType()),
     ("created_at", TimestampType()),
 )
+DAILY_SENTIMENT = _schema(
+    ("video_id", StringType()),
+    ("comment_date", DateType()),
+    ("total_comments", LongType()),
+    ("avg_likes", DoubleType()),
+    ("avg_length", DoubleType()),
+    ("url_count", LongType()),
+    ("positive_count", LongType()),
+    ("negative_count", LongType()),
+    ("neutral_count", LongType()),
+    ("created_at", TimestampType()),
+)
 DAILY_FIELDS = [f.name for f in DAILY.fields]
 
 # Stored comment-thread API responses, one row per fetched page.

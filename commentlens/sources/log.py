@@ -58,6 +58,20 @@ def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition", "offse
     return expanded.where(F.col("_position").isNotNull()).select(*keep, *[F.col("_message")[name].alias(name) for name in MESSAGE_FIELDS])
 
 
+UNREADABLE, NO_ID = "unreadable", "no_id"
+
+
+def judged_messages(log: DataFrame) -> DataFrame:
+    """Every message with its decoded comment and the reason why bronze can't take it, null if it can.
+
+    Each message is parsed once.  ``comment`` is null for unreadable ones.
+    """
+    parsed = parse_objects(log, message_text("value"), MESSAGE, "_messages", LOG_COLUMNS)
+    expanded = parsed.select(*LOG_COLUMNS, F.posexplode_outer("_messages").alias("_position", "comment"))
+    reason = F.when(F.col("_position").isNull(), UNREADABLE).when(F.col("comment.comment_id").isNull(), NO_ID)
+    return expanded.select(*LOG_COLUMNS, "comment", reason.alias("reason"))
+
+
 def drop_missing_ids(decoded: DataFrame) -> DataFrame:
     """Remove decoded messages whose comment id is null; empty ids stay."""
     return decoded.where(F.col("comment_id").isNotNull())
@@ -90,3 +104,20 @@ def publish(messages: DataFrame, *, kafka_options: dict | None = None, path: str
 LOG_SCAN_SQL = """
 SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "value" FROM comment_log
 """
+
+
+# Equivalent SQL (DuckDB): unbroken runs of offsets per partition, and what is missing before each.
+LOG_GAPS_SQL = """
+WITH marked AS (
+  SELECT "partition", "offset", min("timestamp") AS "timestamp",
+         "offset" - row_number() OVER (PARTITION BY "partition" ORDER BY "offset") AS run
+  FROM comment_log GROUP BY "partition", "offset"),
+runs AS (
+  SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+         arg_min("timestamp", "offset") AS first_time, arg_max("timestamp", "offset") AS last_time
+  FROM marked GROUP BY "partition", run)
+SELECT "partition", first_offset, last_offset, last_offset - first_offset + 1 AS messages,
+       coalesce(first_offset - lag(last_offset) OVER (PARTITION BY "partition" ORDER BY first_offset) - 1, 0) AS missing_before,
+       timezone('UTC', first_time) AS first_time, timezone('UTC', last_time) AS last_time
+FROM runs
+"""

@@ -62,6 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it does not exist."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(found.getPath().getName() for found in system.listStatus(jpath)) if system.exists(jpath) else []
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table folder exists and its schema can be read."""
     if not path_exists(spark, path):
@@ -88,8 +95,11 @@ def ensure_tables(spark: SparkSession, warehouse: str) -> list[str]:
 
 
 def read_warehouse(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read a derived table with its declared schema."""
-    return read_declared(spark, warehouse_path(warehouse, name), WAREHOUSE_TABLES[name])
+    """Read a derived table with its declared schema; one that was never written is empty."""
+    path = warehouse_path(warehouse, name)
+    if not path_exists(spark, path):
+        return empty_frame(spark, WAREHOUSE_TABLES[name])
+    return read_declared(spark, path, WAREHOUSE_TABLES[name])
 
 
 def load_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:

@@ -60,6 +60,9 @@ CHECKS = {
     "report_tiles": reports.REPORT_TILES_SQL,
     "display_labels": reports.DISPLAY_LABELS_SQL,
     "tag_language": silver.TAG_LANGUAGE_SQL,
+    "log_gaps": log.LOG_GAPS_SQL,
+    "collect_comments": feeds.COLLECT_COMMENTS_SQL,
+    "report_refresh": reports.REPORT_NUMBERS_SQL,
 }
 
 

@@ -25,20 +25,33 @@ def bronze(spark, *rows):
         [(cid, "v", "a", f"text {likes}", "2026-01-01T00:00:00Z", likes, f"2026-01-{day:02d}T00:00:00Z", STAMP) for cid, likes, day in rows], BRONZE)
 
 
-def test_silver_merge_leaves_other_parts(spark, tmp_path):
-    state = SilverState(spark, str(tmp_path / "state"), parts=8)
-    assert state.rows() is None and state.merge(bronze(spark), None, None, F.lit(STAMP)) == set()
+def test_silver_merge_writes_its_batch(spark, tmp_path):
+    path = str(tmp_path / "state")
+    state = SilverState(spark, path, fan=3)
+    assert state.rows() is None and not state.merge(bronze(spark), None, None, F.lit(STAMP))
     state.merge(bronze(spark, *[(f"c{i}", i, 2) for i in range(50)], (None, 7, 2)), None, None, F.lit(STAMP))
-    before = dict(state.newest)
-    assert len(before) == 8
-    touched = state.merge(bronze(spark, ("c3", 99, 3), ("c3", 98, 1)), None, None, F.lit(STAMP))
-    assert len(touched) == 1
-    assert {part for part, path in state.newest.items() if path != before[part]} == touched
-    # An older fetch that arrives late changes nothing.
-    state.merge(bronze(spark, ("c4", 1000, 1)), None, None, F.lit(STAMP))
-    likes = {r.comment_id: r.like_count for r in state.rows().collect()}
-    assert likes == {**{f"c{i}": i for i in range(50)}, "c3": 99, None: 7}
-    assert state.rows().count() == 51
+    # Another session goes on from the folder; an older fetch that arrives late changes nothing.
+    state = SilverState(spark, path, fan=3)
+    assert state.merge(bronze(spark, ("c3", 99, 3), ("c3", 98, 1), ("c4", 1000, 1)), None, None, F.lit(STAMP))
+    assert [spark.read.parquet(f"{p}/silver").count() for p in state.merged.current()] == [51, 2]
+    wanted = {**{f"c{i}": i for i in range(50)}, "c3": 99, None: 7}
+    assert {r.comment_id: r.like_count for r in state.rows().collect()} == wanted
+    for likes in range(200, 207):
+        state.merge(bronze(spark, ("c5", likes, 4)), None, None, F.lit(STAMP))
+        wanted["c5"] = likes
+        assert {r.comment_id: r.like_count for r in state.rows().collect()} == wanted
+    assert len(state.merged.current()) == 1 and len(state.merged.outdated()) <= 4
+
+
+def test_failed_merge_changes_nothing(spark, tmp_path):
+    state = SilverState(spark, str(tmp_path / "state"))
+    state.merge(bronze(spark, ("a", 1, 2)), None, None, F.lit(STAMP))
+    broken = bronze(spark, ("a", 5, 3)).withColumn("text", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        state.merge(broken, None, None, F.lit(STAMP))
+    assert [r.like_count for r in state.rows().collect()] == [1]
+    state.merge(bronze(spark, ("b", 2, 2)), None, None, F.lit(STAMP))
+    assert sorted(r.like_count for r in state.rows().collect()) == [1, 2]
 
 
 def test_daily_merge_reads_touched_months(spark, tmp_path):

@@ -23,10 +23,10 @@ from commentlens.functions.times import comment_date as comment_date_of
 from commentlens.functions.times import format_iso_utc, parse_timestamp
 from commentlens.functions.times import is_weekend as is_weekend_of
 from commentlens.operators import daily as D
-from commentlens.operators import feeds, reports, star
+from commentlens.operators import emotions, feeds, moments, reports, star
 from commentlens.operators.dedup import dedup_comments as dedup_of
 from commentlens.operators.scoring import attach_scores as attach_scores_of
-from commentlens.operators.scoring import lexicon_model, score_emotions as score_emotions_of
+from commentlens.operators.scoring import lexicon_model, scoring_udf, score_emotions as score_emotions_of
 from commentlens.plans import bronze as B
 from commentlens.plans import daily as DP
 from commentlens.plans import gold as G
@@ -40,6 +40,7 @@ from commentlens.sources import tables as TB
 from commentlens.sources.log import decode_messages as decode_of
 from commentlens.sources.log import drop_missing_ids as drop_missing_of
 from commentlens.sources.log import encode_message, publish, read_log
+from commentlens.streaming import daily as SD
 from commentlens.streaming import ingest as ST
 
 LOG_TABLE = "comment_log"
@@ -47,6 +48,7 @@ BRONZE_TABLE = "bronze_comments"
 SCORES_TABLE = "emotion_scores"
 THREADS_TABLE = "thread_pages"
 SEARCHES_TABLE = "search_pages"
+LABELLED_TABLE = "labelled_comments"
 DAILY_TABLE = "daily_stats_stored"
 DAILY_SENTIMENT_TABLE = "daily_sentiment_stored"
 # Files that a stream takes at once; a failure repeats one such batch, not the whole log.
@@ -335,6 +337,23 @@ def gold_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return star.named_fact(SU.StarState(spark, path).star())
 
 
+def train_emotion_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train an emotion model on the labelled comments and store it; what it says of every fifth example, which it never saw."""
+    _spark(spark)
+    examples = TB.read_table(spark, folder, LABELLED_TABLE).withColumn("text_cleaned", T.clean_text("text"))
+    work, held_out = new_work_dir(spark, "emotion-model"), F.col("example_id") % 5 == 0
+    emotions.store_model(spark, emotions.train(examples.where(~held_out)), f"{work}/model")
+    model = emotions.stored_model(spark, f"{work}/model")
+    if model is None:
+        return examples.limit(0).select("example_id", F.lit(None).cast("string").alias("emotion_label"), F.lit(None).cast("float").alias("emotion_score"))
+    seen = examples.where(held_out)
+    scored = seen.select("example_id", scoring_udf(model)("text_cleaned").alias("s")).select("example_id", "s.emotion_label", "s.emotion_score")
+    scored.write.parquet(f"{work}/held_out")
+    scored = spark.read.parquet(f"{work}/held_out")
+    emotions.held_out_accuracy(scored, seen.select("example_id", "emotion_label"), "example_id").write.parquet(f"{work}/accuracy")
+    return scored
+
+
 # ------------------------------------------------------------- time parts
 
 def comment_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,6 +477,30 @@ def log_to_daily(spark: SparkSession, folder: str) -> DataFrame:
     return D.daily_video_stats(S.build_silver(bronze))
 
 
+def daily_stats_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily statistics kept current while the log is read as a stream, run twice from one checkpoint."""
+    _spark(spark)
+    work = new_work_dir(spark, "daily-live")
+    for _ in range(2):
+        stream = ST.read_log_stream(spark, **ST.landed(spark, TB.table_path(folder, LOG_TABLE)), max_files_per_trigger=FILES_PER_BATCH)
+        SD.daily_stream(stream, f"{work}/state", f"{work}/checkpoint").awaitTermination()
+    return SD.DailyState(spark, f"{work}/state").daily()
+
+
+def title_when_commented(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and channel of each comment's video at the time when the comment was written."""
+    _spark(spark)
+    searches = TB.read_table(spark, folder, SEARCHES_TABLE)
+    hits = P.flatten_videos(searches).join(searches.select("search_id", "fetched_at"), "search_id")
+    return moments.title_when_commented(_stored_silver(spark, folder, ["comment_id", "video_id", "published_at"], scored=False), hits)
+
+
+def comment_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Busiest hour of each video, with its comments and how many people wrote them."""
+    _spark(spark)
+    return moments.comment_bursts(_stored_silver(spark, folder, ["video_id", "author", "published_at"], scored=False))
+
+
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each stage of the chain."""
     _spark(spark)

@@ -10,7 +10,7 @@ import pytest
 
 from commentlens import jobs
 from commentlens.functions import text, times
-from commentlens.operators import daily, dedup, feeds, reports, star
+from commentlens.operators import daily, dedup, feeds, moments, reports, star
 from commentlens.plans import silver
 from commentlens.sources import log, pages
 
@@ -61,6 +61,8 @@ CHECKS = {
     "display_labels": reports.DISPLAY_LABELS_SQL,
     "tag_language": silver.TAG_LANGUAGE_SQL,
     "log_gaps": log.LOG_GAPS_SQL,
+    "title_when_commented": moments.TITLE_WHEN_COMMENTED_SQL,
+    "comment_bursts": moments.COMMENT_BURSTS_SQL,
     "collect_comments": feeds.COLLECT_COMMENTS_SQL,
     "report_refresh": reports.REPORT_NUMBERS_SQL,
 }

@@ -23,7 +23,7 @@ from commentlens.functions.times import comment_date as comment_date_of
 from commentlens.functions.times import format_iso_utc, parse_timestamp
 from commentlens.functions.times import is_weekend as is_weekend_of
 from commentlens.operators import daily as D
-from commentlens.operators import emotions, feeds, moments, reports, star
+from commentlens.operators import emotions, feeds, history, keywords, moments, reports, star, summaries
 from commentlens.operators.dedup import dedup_comments as dedup_of
 from commentlens.operators.scoring import attach_scores as attach_scores_of
 from commentlens.operators.scoring import lexicon_model, scoring_udf, score_emotions as score_emotions_of
@@ -33,7 +33,7 @@ from commentlens.plans import gold as G
 from commentlens.plans import run as R
 from commentlens.plans import silver as S
 from commentlens.plans import star_updates as SU
-from commentlens.schemas import BRONZE, BRONZE_FIELDS, DAILY_SENTIMENT, MESSAGE_FIELDS, SILVER
+from commentlens.schemas import BRONZE, BRONZE_FIELDS, DAILY, DAILY_SENTIMENT, MESSAGE_FIELDS, SILVER
 from commentlens.session import materialize, new_work_dir, prepare, run_time
 from commentlens.sources import pages as P
 from commentlens.sources import tables as TB
@@ -248,6 +248,12 @@ def dedup_comments(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_of(_bronze(spark, folder)).select(*BRONZE_FIELDS)
 
 
+def comment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every bronze comment, with the time it held."""
+    _spark(spark)
+    return history.comment_history(_bronze(spark, folder))
+
+
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Publication and fetch times of bronze rows parsed to UTC timestamps."""
     _spark(spark)
@@ -501,6 +507,28 @@ def comment_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return moments.comment_bursts(_stored_silver(spark, folder, ["video_id", "author", "published_at"], scored=False))
 
 
+def daily_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored daily rows that are missing, out of date or without comments behind them."""
+    _spark(spark)
+    stored = TB.read_declared(spark, TB.table_path(folder, DAILY_TABLE), DAILY)
+    return D.daily_drift(stored, D.daily_video_stats(_silver(spark, folder, scored=False)))
+
+
+def period_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments, distinct authors and median likes per video and month, from stored daily summaries."""
+    _spark(spark)
+    path = new_work_dir(spark, "daily-summaries")
+    DP.write_by_date(summaries.summarize_days(_silver(spark, folder, scored=False)), path)
+    stored = spark.read.schema(summaries.STORED).parquet(path)
+    return summaries.period_reach(stored, F.trunc("comment_date", "month").alias("month"))
+
+
+def video_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each video's comments apart."""
+    _spark(spark)
+    return keywords.video_keywords(_silver(spark, folder, scored=False))
+
+
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each stage of the chain."""
     _spark(spark)
@@ -688,6 +716,14 @@ def dominant_emotion(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dominant_emotion(_frame(spark, folder, ["sentiment_label", "emotion_label"]))
 
 
+def channel_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos, comments, sentiment shares and dominant emotion per channel."""
+    _spark(spark)
+    searches = TB.read_table(spark, folder, SEARCHES_TABLE)
+    channels = star.best_video_hits(P.flatten_videos(searches), searches).select("video_id", F.col("hit_channel").alias("channel"))
+    return reports.channel_sentiment(_frame(spark, folder, ["video_id", "sentiment_label", "emotion_label"]), channels)
+
+
 def emotion_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per emotion label, largest first."""
     _spark(spark)

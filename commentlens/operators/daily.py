@@ -101,6 +101,22 @@ def merge_sentiment(stored: DataFrame, new: DataFrame, created_at: Column) -> Da
     return stored.join(fresh.select(*KEYS), KEYS, "left_anti").select(*columns).unionByName(fresh)
 
 
+def daily_drift(stored: DataFrame, daily: DataFrame) -> DataFrame:
+    """Keys at which stored daily rows and those of the comments disagree, with both counts of comments.
+
+    ``status`` is 'missing' (not stored), 'unbacked' (stored without comments) or
+    'outdated' (a count or mean differs).  Daily rows with a null key can't be stored and are left out.
+    """
+    measures = [c for c in STATS_COLUMNS if c not in KEYS]
+    sides = [df.select(*KEYS, F.struct(*measures).alias(name)) for df, name in ((stored, "stored"), (daily.where(has_key(daily)), "actual"))]
+    differs = F.lit(False)
+    for name in measures:
+        differs |= ~F.col("stored")[name].eqNullSafe(F.col("actual")[name])
+    status = (F.when(F.col("stored").isNull(), "missing").when(F.col("actual").isNull(), "unbacked").when(differs, "outdated"))
+    return sides[0].join(sides[1], KEYS, "full").withColumn("status", status).where("status is not null").select(
+        *KEYS, "status", F.col("stored.total_comments").alias("stored_comments"), F.col("actual.total_comments").alias("actual_comments"))
+
+
 def sentiment_trend(daily: DataFrame) -> DataFrame:
     """Share of positive and negative comments of each daily row, to 1 place; null for days without comments."""
     share = lambda count: F.when(F.col("total_comments") != 0, percent(count, "total_comments"))

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.times import epoch_micros, parse_timestamp
 
+#: What decides between fetches of a comment at the same time with as many likes.
+TIES = ["video_id", "author", "text", "published_at", "processed_at", "fetched_at"]
+
 
 def keep_preferred(rows: DataFrame, ties: list[str]) -> DataFrame:
     """One row per comment id: the latest ``fetched_micros``, then most likes, then the smallest ``ties`` in turn.
@@ -35,7 +38,7 @@ def keep_preferred(rows: DataFrame, ties: list[str]) -> DataFrame:
 def dedup_comments(bronze: DataFrame) -> DataFrame:
     """Keep the preferred bronze row per exact comment id; columns unchanged."""
     ranked = bronze.withColumn("fetched_micros", epoch_micros(parse_timestamp(F.col("fetched_at"))))
-    kept = keep_preferred(ranked, ["video_id", "author", "text", "published_at", "processed_at", "fetched_at"])
+    kept = keep_preferred(ranked, TIES)
     return kept.select("comment_id", *[c for c in bronze.columns if c != "comment_id"])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.labels import capitalize
 from commentlens.functions.numbers import percent, percent_text
+from commentlens.operators.star import UNKNOWN
 from commentlens.session import materialize
 
 # Report settings: the high-confidence threshold, histogram bins over [0, 1],
@@ -68,6 +69,28 @@ def dominant_emotion(frame: DataFrame) -> DataFrame:
     return report_tiles(frame).select("dominant_emotion")
 
 
+def channel_sentiment(frame: DataFrame, channels: DataFrame) -> DataFrame:
+    """Videos, comments, sentiment shares and dominant emotion per channel.
+
+    ``channels`` names the channel of each ``video_id``; comments without a video
+    or a known channel count under 'Unknown'.  Comments are counted per video
+    and emotion first, so a hot video or channel is a few rows by the time of the join.
+    """
+    label = F.col("sentiment_label")
+    counts = frame.groupBy("video_id", "emotion_label").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(label == "positive").alias("positive"), F.count_if(label == "negative").alias("negative"))
+    # One row of each video stands for it, so that summing counts distinct videos.
+    first = F.row_number().over(Window.partitionBy("video_id").orderBy("emotion_label")) == 1
+    counts = counts.withColumn("videos", (first & F.col("video_id").isNotNull()).cast("long"))
+    named = counts.join(channels, "video_id", "left").withColumn("channel", F.coalesce("channel", F.lit(UNKNOWN)))
+    sums = ["videos", "n", "positive", "negative"]
+    by_emotion = named.groupBy("channel", "emotion_label").agg(*[F.sum(c).alias(c) for c in sums])
+    rank = F.when(F.col("emotion_label").isNotNull(), F.struct((-F.col("n")).alias("rank"), "emotion_label"))
+    return by_emotion.groupBy("channel").agg(*[F.sum(c).alias(c) for c in sums], F.min(rank).alias("top")).select(
+        "channel", "videos", F.col("n").alias("total_comments"), percent("positive", "n").alias("positive_pct"),
+        percent("negative", "n").alias("negative_pct"), F.coalesce("top.emotion_label", F.lit(NO_EMOTION)).alias("dominant_emotion"))
+
+
 def emotion_distribution(frame: DataFrame) -> DataFrame:
     """Rows per emotion label, largest first, with their position."""
     counts = frame.where(F.col("emotion_label").isNotNull()).groupBy("emotion_label").agg(
@@ -274,3 +297,24 @@ UNION ALL SELECT 'confidence_stats', sentiment_label, 'mean', mean_confidence FR
 UNION ALL SELECT 'confidence_stats', sentiment_label, 'min', min_confidence FROM ({CONFIDENCE_STATS_SQL}) m
 UNION ALL SELECT 'confidence_stats', sentiment_label, 'max', max_confidence FROM ({CONFIDENCE_STATS_SQL}) m
 """
+
+
+# Equivalent SQL (DuckDB) of the channel report.
+def _channel_sql() -> str:
+    from commentlens.operators.star import DIM_VIDEO_TITLES_SQL
+    from commentlens.plans.silver import SCORED_COMMENTS_SQL
+
+    share = "CAST((2000 * {0} + count(*)) // (2 * count(*)) / 10.0 AS DECIMAL(5,1))".format
+    return f"""
+WITH named AS (SELECT coalesce(v.channel, 'Unknown') AS channel, s.video_id, s.sentiment_label, s.emotion_label
+               FROM ({SCORED_COMMENTS_SQL}) s LEFT JOIN ({DIM_VIDEO_TITLES_SQL}) v ON v.video_id = s.video_id),
+ranked AS (SELECT channel, emotion_label, row_number() OVER (PARTITION BY channel ORDER BY count(*) DESC, emotion_label) AS pick
+           FROM named WHERE emotion_label IS NOT NULL GROUP BY channel, emotion_label)
+SELECT n.channel, count(DISTINCT video_id) AS videos, count(*) AS total_comments,
+       {share("count(*) FILTER (sentiment_label = 'positive')")} AS positive_pct,
+       {share("count(*) FILTER (sentiment_label = 'negative')")} AS negative_pct,
+       coalesce(any_value(r.emotion_label), 'N/A') AS dominant_emotion
+FROM named n LEFT JOIN ranked r ON r.channel = n.channel AND r.pick = 1 GROUP BY n.channel"""
+
+
+CHANNEL_SENTIMENT_SQL = _channel_sql()

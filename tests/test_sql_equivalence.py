@@ -10,7 +10,7 @@ import pytest
 
 from commentlens import jobs
 from commentlens.functions import text, times
-from commentlens.operators import daily, dedup, feeds, moments, reports, star
+from commentlens.operators import daily, dedup, feeds, history, moments, reports, star
 from commentlens.plans import silver
 from commentlens.sources import log, pages
 
@@ -65,6 +65,8 @@ CHECKS = {
     "comment_bursts": moments.COMMENT_BURSTS_SQL,
     "collect_comments": feeds.COLLECT_COMMENTS_SQL,
     "report_refresh": reports.REPORT_NUMBERS_SQL,
+    "comment_history": history.COMMENT_HISTORY_SQL,
+    "channel_sentiment": reports.CHANNEL_SENTIMENT_SQL,
 }
 
 

@@ -1,6 +1,11 @@
 """Toxicity, quality and language: accuracy on documents left out of the fit, and odd rows."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,8 +52,7 @@ def test_nearest_examples_match_brute_force():
     weights = weights[weights.any(axis=1)]
     weights = (weights / np.linalg.norm(weights, axis=1, keepdims=True)).astype(np.float32)
     labels = draw.integers(0, 2, len(weights))
-    vectors = [(np.flatnonzero(row), row[row > 0]) for row in weights]
-    index = toxicity.Neighbours(np.arange(30, dtype=np.uint64), np.ones(30), np.arange(len(weights)), labels, 0.5, vectors, np.ones(len(weights)))
+    index = toxicity.Neighbours({}, np.ones(30), np.arange(len(weights)), labels, 0.5, (*np.nonzero(weights), weights[weights > 0]), np.ones(len(weights)), block=16)
     for _ in range(50):
         at = np.sort(draw.choice(30, 4, replace=False))
         query = draw.random(4)
@@ -70,18 +74,60 @@ def test_few_long_texts_are_learned_from_as_a_whole(spark):
     assert [name for name, _ in network.predict([b"zuz " * 64, b"qiq " * 64])] == ["z", "q"]
 
 
-def test_every_telling_gram_counts():
+def labelled_examples(texts, labels):
+    rows = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(labels), pa.array(texts)], ["key", "label", "text"])
+    return pa.Table.from_batches(toxicity.count_words([rows]))
+
+
+def test_every_telling_word_counts():
     # Made-up words: each stands in 20 texts of label 1 and in none of label 0.
-    words = [f"{i * 7919 % 1000003:06d}x{i}" for i in range(200)]
-    texts = [word.encode() for word in words for _ in range(20)]
-    plain = [f"plain {i}".encode() for i in range(len(texts))]
+    words = [f"{i * 7919 % 1000003:06d}x{i}" for i in range(600)]
+    texts = [word for word in words for _ in range(20)]
+    plain = [f"plain {i}" for i in range(len(texts))]
     labels = [1] * len(texts) + [0] * len(plain)
-    model = toxicity.fit_examples(list(range(len(labels))), labels, texts + plain, 0.5)
-    assert len(model.chosen) > 512
+    model = toxicity.fit_examples(labelled_examples(texts + plain, labels), 0.5)
     assert all(model.score(word.encode())[0] > 0.9 for word in words)
     assert model.score(b"plain 7")[0] < 0.5
 
 
+def test_whole_scores_match_brute_force():
+    # Made-up texts of few words, so that many examples are near each.
+    draw = random.Random(6)
+    made = lambda label: " ".join(draw.choices([f"w{i}" for i in range(60)], k=12) + ["bad"] * (label and draw.random() < 0.8))
+    labels = [int(draw.random() < 0.3) for _ in range(1500)]
+    texts = [made(label) for label in labels]
+    share, count = 0.1, Counter(word for text in texts for word in set(text.split()))
+    model = toxicity.fit_examples(labelled_examples(texts, labels), share)
+
+    def vector(text):
+        found = {word: (1 + math.log(n)) * (math.log((1 + len(texts)) / (1 + count[word])) + 0.1) * (toxicity.TELLING_WEIGHT if word == "bad" else 1)
+                 for word, n in Counter(text.split()).items() if word in count}
+        length = math.sqrt(sum(w * w for w in found.values()))
+        return {word: w / length for word, w in found.items()}
+
+    known = [vector(text) for text in texts]
+    votes = [share / sum(labels), (1 - share) / (len(labels) - sum(labels))]
+    for text in [made(i % 2) + " unseen" for i in range(40)]:
+        asked = vector(text)
+        nearest = sorted(((sum(w * other.get(word, 0) for word, w in asked.items()), label) for other, label in zip(known, labels)), reverse=True)[:25]
+        toxic, clean = (sum(cosine * vote for cosine, label in nearest if label == kind) for kind, vote in zip((1, 0), votes))
+        prior = 0.5 * min(votes)
+        assert model.score(text.encode())[0] == pytest.approx((toxic + prior * share) / (toxic + clean + prior))
+
+
+def test_runs_without_spaces_count_as_pairs_of_characters():
+    run = "\u4f60\u597d" * 400_000
+    assert toxicity.words(f"One, one {run}".encode()) == {b"one": 2, "\u4f60\u597d".encode(): 400_000, "\u597d\u4f60".encode(): 399_999}
+    assert toxicity.words(b"ab " * 700_000) == {b"ab": 700_000}
+
+
+def test_nearly_every_text_has_a_score_of_its_own(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    scores = toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet").where("text != ''").select("doc_id"), "doc_id")
+    most = scores.groupBy("score").count().agg(F.max("count")).first()[0]
+    assert most < 0.05 * scores.count()
+
+
 def test_scores_do_not_depend_on_partitions(spark, small):
     docs, labels = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("documents", "labels"))
     for module in (toxicity, quality):

@@ -82,7 +82,7 @@ def search(vectors: DataFrame, is_query: Column, count: int = 5, key: str = "vec
     vectors without a direction (see ``usable``) take no part.  Nor do vectors of
     another length than the commonest one (the shortest of equally common ones):
     they get no neighbours and are nobody's.  Keys are whole numbers; rows that
-    share one are never each other's neighbours.
+    share one count as one row, with the smallest of their vectors.
 
     Vectors are indexed in blocks, and each block of queries visits each block
     of vectors, so no task grows with the data.
@@ -91,6 +91,7 @@ def search(vectors: DataFrame, is_query: Column, count: int = 5, key: str = "vec
     source = source.where("id is not null and vector is not null")
     sizes = source.agg(F.count("*"), F.count_if("asks"), F.mode(F.expr("nullif(size(vector), 0)"), True)).first()
     blocks, batches, width = -(-sizes[0] // BLOCK) or 1, -(-sizes[1] // QUERIES) or 1, sizes[2] or 0
+    source = source.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     indexed = source.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), every(batches).alias("batch"))
     asking = source.where("asks").select("id", "vector", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(batches)).cast("int").alias("batch"),

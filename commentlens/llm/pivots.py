@@ -84,9 +84,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", v
 
     Returns a row per input row: ``key``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest key reachable over links) and ``kept``
-    (whether it is that one).  Vectors without a direction (see ``usable``) and
-    rows with a null label or key link with nothing.  Keys are whole numbers and
-    should be unique.
+    (whether it is that one).  Vectors without a direction (see ``usable``), those
+    of another length than the commonest one (the shortest of equally common
+    ones), and rows with a null label or key link with nothing.  Keys are whole
+    numbers and should be unique.
 
     The pivots (64 at most) come from ``sample`` vectors; all vectors are
     indexed.  Every link found is confirmed in double precision.  A pair is
@@ -95,8 +96,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", v
     are one node with a count, and long lists are compared in blocks.
     """
     source = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
-    some = source.where("id is not null and vector is not null").orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()
-    width = int(np.median([len(x) for x in some["vector"].to_pylist()])) if some.num_rows else 0
+    width = source.where("id is not null").agg(F.mode(F.expr("nullif(size(vector), 0)"), True)).first()[0] or 0
+    some = source.where("id is not null").where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()
     points = choose_pivots(units(usable(some["vector"].combine_chunks(), width)[1]), min(pivots, 64)) if width else np.zeros((0, 0))
     if not len(points):
         return source.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))

@@ -83,3 +83,15 @@ def test_vectors_of_another_length_take_no_part(spark):
     few = [(0, [1.0, 0.0], 1, ""), (1, [1.0, 0.1], 1, ""), (2, [0.0, 1.0], 1, ""), (3, [1.0] * 5, 1, ""), (4, [1.0], 1, "")]
     found = neighbours.search(spark.createDataFrame(few, SCHEMA), F.col("vec_id").isin(0, 3)).orderBy("query_id", "rank").collect()
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found] == [(0, 1, 1), (0, 2, 2)]
+
+
+def test_rows_that_share_an_id_are_one_neighbour(spark):
+    rows = [(0, [1.0, 0.1])] * 3 + [(0, [1.0, 0.0])] + [(i, [1.0, i / 10]) for i in range(1, 7)] + [(50, [1.0, 0.0])] * 2
+    found = neighbours.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 50, 5).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
+
+
+def test_the_shorter_of_equally_common_lengths_links(spark):
+    rows = [(i, [1.0, 2.0] * (1 + i % 2), "a") for i in range(8)]
+    found = pivots.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).orderBy("vec_id").collect()
+    assert [r["n_links"] for r in found] == [3, 0] * 4

@@ -63,12 +63,6 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def standardize(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and spread of each feature, with a spread of 1 where a feature is constant."""
-    spread = features.std(axis=0)
-    return features.mean(axis=0), np.where(spread > 1e-9, spread, 1.0)
-
-
 def gathered(batches: Iterator[pa.RecordBatch], column: str, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Join small batches until ``column`` holds about ``size`` bytes, for work that gains from seeing more at once."""
     waiting, held = [], 0

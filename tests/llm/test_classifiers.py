@@ -133,3 +133,31 @@ def test_scores_do_not_depend_on_partitions(spark, small):
     for module in (toxicity, quality):
         results = [module.score(d, module.fit(d, l)).select("doc_id", F.round("score", 9)) for d, l in ((docs, labels), (docs.repartition(7), labels.repartition(5)))]
         assert results[0].exceptAll(results[1]).isEmpty()
+
+
+def test_quality_learns_from_all_pairs_of_labelled_documents(spark):
+    # Made-up texts; those of label 1 have longer words and fewer digits, mostly.
+    draw = random.Random(8)
+    given = [int(draw.random() < 0.7) for _ in range(300)]
+    texts = [" ".join("ab1"[draw.randrange(2 + (draw.random() < 0.5 - 0.2 * y))] * draw.randint(1, 5 + 2 * y) for _ in range(draw.randint(3, 40))) for y in given]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # The first document is labelled three times, so it counts three times.
+    labels = spark.createDataFrame([*enumerate(given), (0, given[0]), (0, given[0]), (1, None)], "doc_id long, quality int")
+    model = quality.fit(docs, labels)
+
+    rows = model.scaled(np.array([quality.features(text.encode()) for text in texts]))
+    rows, known = np.concatenate([rows, rows[:1], rows[:1]]), np.array(given + given[:1] * 2)
+    gaps = (rows[known == 1][:, None] - rows[known == 0]).reshape(-1, rows.shape[1])
+    weights = np.zeros(rows.shape[1])
+    for _ in range(30):
+        wrong = 1 / (1 + np.exp(gaps @ weights))
+        bend = gaps.T @ (gaps * (wrong * (1 - wrong))[:, None]) / len(gaps) + 1e-3 * np.eye(len(weights))
+        weights -= np.linalg.solve(bend, 1e-3 * weights - gaps.T @ wrong / len(gaps))
+    assert np.allclose(model.weights, weights, atol=2e-3)
+    assert (rows @ model.weights < model.cut).sum() == (known == 0).sum()
+
+
+def test_rank_among_repeated_values(spark):
+    values = [(-1.5, 2), (0.0, 1), (1e-9, 3), (1e-9, 1), (700.0, 1)]
+    rows = spark.createDataFrame(values, "strength double, n long")
+    assert [quality.value_at(rows, rank, parts=3) for rank in range(1, 9)] == [-1.5, -1.5, 0, 1e-9, 1e-9, 1e-9, 1e-9, 700]

@@ -33,6 +33,8 @@ GRAM = 48
 PART = 4_000_000
 #: Occurrences of one opening string that are put in order in one task at most.
 TOGETHER = 100_000
+#: Triggers whose surroundings are compared at once before they are passed on.
+MERGED = 5_000
 FACTORS = [np.uint64(x | 1) for x in np.random.default_rng(17).integers(1 << 62, 1 << 63, GRAM // 8 + 1, np.uint64).tolist()]
 PLACE_BITS = 23
 
@@ -95,26 +97,53 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def surroundings(docs: DataFrame, length: int) -> DataFrame:
-    """The bytes before and after each trigger in ``spots``, in fixed places: ``length - GRAM`` before, ``length`` after."""
+    """The bytes before and after each trigger in ``spots``, in fixed places: ``length - GRAM`` before, ``length`` after.
+
+    Triggers of nearby texts with equal surroundings share a row that lists their
+    ``places``, so runs of one phrase and common passages are passed on once, not
+    once per occurrence.  ``least`` and ``most`` are how far before the trigger its strings start.
+    """
     before = length - GRAM
     width = before + length
 
+    def around(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row, (text, spots) in enumerate(zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spots"])):
+            flat = pa.RecordBatch.from_struct_array(spots.values)
+            padded = np.frombuffer(bytes(before) + text + bytes(length), np.uint8)
+            view = np.lib.stride_tricks.sliding_window_view(padded, width)
+            for start in range(0, flat.num_rows, MERGED):
+                part = flat.slice(start, MERGED)
+                at, low, high = (part[c].to_numpy() for c in ("at", "low", "high"))
+                places = pa.py_buffer(np.arange(0, width * len(at) + 1, width, dtype=np.int32))
+                column = pa.Array.from_buffers(pa.binary(), len(at), [None, places, pa.py_buffer(np.ascontiguousarray(view[at]))])
+                yield pa.RecordBatch.from_arrays(
+                    [part["gram"], column, pa.array(at - low), pa.array(at - high), batch["key"].take(pa.array(np.full(len(at), row))), part["at"]],
+                    ["gram", "around", "most", "least", "key", "at"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, (text, spots) in enumerate(zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spots"])):
-                flat = pa.RecordBatch.from_struct_array(spots.values)
-                padded = np.frombuffer(bytes(before) + text + bytes(length), np.uint8)
-                view = np.lib.stride_tricks.sliding_window_view(padded, width)
-                for start in range(0, flat.num_rows, 20_000):
-                    part = flat.slice(start, 20_000)
-                    around = view[part["at"].to_numpy()]
-                    places = pa.py_buffer(np.arange(0, width * len(around) + 1, width, dtype=np.int32))
-                    column = pa.Array.from_buffers(pa.binary(), len(around), [None, places, pa.py_buffer(np.ascontiguousarray(around))])
-                    yield pa.RecordBatch.from_arrays(
-                        [part["gram"], part["often"], batch["key"].take(pa.array(np.full(len(around), row))), part["at"], part["low"], part["high"], column],
-                        ["gram", "often", "key", "at", "low", "high", "around"])
-
-    return docs.mapInArrow(run, f"gram bigint, often bigint, key {docs.schema['key'].dataType.simpleString()}, at int, low int, high int, around binary")
+        waiting, count = [], 0
+        for part in (part for batch in batches for part in around(batch)):
+            waiting.append(part)
+            count += part.num_rows
+            if count >= MERGED:
+                yield merged(pa.concat_batches(waiting))
+                waiting, count = [], 0
+        if waiting:
+            yield merged(pa.concat_batches(waiting))
+
+    kind = docs.schema["key"].dataType.simpleString()
+    return docs.mapInArrow(run, f"gram bigint, around binary, most int, least int, places array<struct<key: {kind}, at: int>>")
+
+
+def merged(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for all triggers with equal surroundings, with the list of their places."""
+    same = ["gram", "around", "most", "least"]
+    numbered = pa.Table.from_batches([rows.select(same)]).append_column("row", pa.array(np.arange(rows.num_rows)))
+    groups = numbered.group_by(same, use_threads=False).aggregate([("row", "list")]).combine_chunks().to_batches()[0]
+    members = groups["row_list"]
+    places = rows.select(["key", "at"]).to_struct_array().take(members.flatten())
+    ends = np.append(0, np.cumsum(members.value_lengths().to_numpy())).astype(np.int32)
+    return pa.RecordBatch.from_arrays([*(groups[c] for c in same), pa.ListArray.from_arrays(pa.array(ends), places)], [*same, "places"])
 
 
 def ranked(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,44 +157,48 @@ def ranked(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rank, np.append(-1, common)
 
 
-def repeated(around: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last start of a repeated string at each trigger; a first after the last where there is none.
+def repeated(around: np.ndarray, most: np.ndarray, least: np.ndarray, copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far before each trigger the first and the last repeated string starts; -1 where there is none.
 
     For strings that start ``r`` bytes before the trigger, two are equal if they
     agree in the ``r`` bytes before it and in the ``length - r`` bytes after it,
     that is if no shorter common prefix lies between them in either order.
+    Where surroundings have several ``copies``, all their strings are repeated.
     """
     before = length - GRAM
     behind, behind_common = ranked(around[:, :before][:, ::-1])
     ahead, ahead_common = ranked(around[:, before:])
-    first, last = np.full(len(at), np.iinfo(np.int32).max, np.int64), np.full(len(at), -1, np.int64)
+    far, near = np.where(copies > 1, most, -1), np.where(copies > 1, least, -1)
     for r in range(before + 1):
-        rows = np.flatnonzero((at - high <= r) & (r <= at - low))
+        rows = np.flatnonzero((least <= r) & (r <= most))
         if len(rows) < 2:
             continue
-        strings = (np.cumsum(behind_common < r)[behind[rows]] * (len(at) + 1) + np.cumsum(ahead_common < length - r)[ahead[rows]])
+        strings = (np.cumsum(behind_common < r)[behind[rows]] * (len(around) + 1) + np.cumsum(ahead_common < length - r)[ahead[rows]])
         order = np.argsort(strings)
         same = strings[order[1:]] == strings[order[:-1]]
         again = rows[order[np.append(False, same) | np.append(same, False)]]
-        first[again] = at[again] - r  # r grows, so starts get smaller
-        last[again] = np.maximum(last[again], at[again] - r)
-    return first, last
+        near[again] = np.where(near[again] < 0, r, near[again])  # r grows, so the first one found is the nearest
+        far[again] = np.maximum(far[again], r)
+    return far, near
 
 
 def in_order(rows: DataFrame, length: int) -> DataFrame:
     """Spans ``key``, ``start``, ``end`` of repeated strings at triggers, whose equal opening strings come together."""
     def spans(batch: pa.RecordBatch) -> pa.RecordBatch:
         around = np.frombuffer(b"".join(batch["around"].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-        first, last = repeated(around, *(batch[c].to_numpy().astype(np.int64) for c in ("at", "low", "high")), length)
-        found = np.flatnonzero(last >= 0)
-        return pa.RecordBatch.from_arrays([batch["key"].take(pa.array(found)), pa.array(first[found].astype(np.int32)),
-                                           pa.array((last[found] + length).astype(np.int32))], ["key", "start", "end"])
+        copies = batch["places"].value_lengths().to_numpy()
+        far, near = (np.repeat(x, copies) for x in repeated(around, *(batch[c].to_numpy().astype(np.int64) for c in ("most", "least")), copies, length))
+        places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+        found, at = np.flatnonzero(far >= 0), places["at"].to_numpy()
+        return pa.RecordBatch.from_arrays([places["key"].take(pa.array(found)), pa.array((at - far)[found].astype(np.int32)),
+                                           pa.array((at - near)[found].astype(np.int32) + np.int32(length))], ["key", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(spans, whole_groups(batches, "gram", rows=30_000))
 
     sorted_rows = rows.repartition("gram").sortWithinPartitions("gram")
-    return sorted_rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, start int, end int")
+    kind = rows.schema["places"].dataType.elementType["key"].dataType.simpleString()
+    return sorted_rows.mapInArrow(run, f"key {kind}, start int, end int")
 
 
 def counted(rows: DataFrame, length: int) -> DataFrame:
@@ -173,13 +206,13 @@ def counted(rows: DataFrame, length: int) -> DataFrame:
 
     Equal surroundings are counted once with their number, so copies don't multiply.
     """
-    shape = ["around", F.expr("at - low").alias("most"), F.expr("at - high").alias("least")]
-    kinds = rows.groupBy(*shape).agg(F.count("*").alias("copies"))
+    shape = ["around", "most", "least"]
+    kinds = rows.groupBy(*shape).agg(F.sum(F.size("places")).alias("copies"))
     strings = kinds.select("around", "most", "least", "copies", F.explode(F.sequence("least", "most")).alias("r")).withColumn(
         "string", F.md5(F.substring(F.col("around"), F.lit(length - GRAM + 1) - F.col("r"), F.lit(length))))
     again = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    reach = strings.join(again, "string").groupBy("around", "most", "least").agg(F.max("r").alias("far"), F.min("r").alias("near"))
-    return rows.select("key", "at", *shape).join(reach, ["around", "most", "least"]).select(
+    reach = strings.join(again, "string").groupBy(*shape).agg(F.max("r").alias("far"), F.min("r").alias("near"))
+    return rows.join(reach, shape).select("far", "near", F.inline("places")).select(
         "key", F.expr("at - far").alias("start"), F.expr(f"at - near + {length}").alias("end"))
 
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from commentlens.llm import repeats
 
@@ -72,3 +73,15 @@ def test_whole_characters_leave_valid_text(spark):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_equal_surroundings_are_passed_on_once(spark):
+    # Made-up texts that end in the same long run of one phrase.
+    texts = [f"text {i} begins, " + "over and over " * 100 for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").coalesce(1)
+    found = repeats.parse(docs, LENGTH).groupBy("key").agg(F.collect_list(F.struct("gram", "at", "low", "high")).alias("spots"))
+    spots = docs.join(found, "key").coalesce(1)
+    rows = repeats.surroundings(spots, LENGTH).collect()
+    places = sorted((p["key"], p["at"]) for r in rows for p in r["places"])
+    assert places == sorted((r["key"], s["at"]) for r in found.collect() for s in r["spots"])
+    assert len(places) > 4000 and len(rows) < len(places) / 5
